@@ -134,13 +134,14 @@ def classification_report(pred: DataFrame, group_cols: list[str], label: str = "
         F.avg("f1").alias("mac_f"), mp.alias("mic_p"), mr.alias("mic_r"),
         _div(2 * mp * mr, mp + mr).alias("mic_f"), n.cast("long").alias("support"))
     nul = F.lit(None).cast("double")
+
+    def row(name, p, r, f, order):
+        return F.struct(F.lit(name).alias("row_name"), p.alias("precision"), r.alias("recall"),
+                        f.alias("f1"), F.col("support").alias("support"), F.lit(order).alias("_order"))
     extra = summ.select(*group_cols, F.explode(F.array(
-        F.struct(F.lit("accuracy").alias("row_name"), nul.alias("precision"), nul.alias("recall"),
-                 F.col("acc").alias("f1"), F.col("support"), F.lit(1).alias("_order")),
-        F.struct(F.lit("macro avg"), F.col("mac_p"), F.col("mac_r"), F.col("mac_f"), F.col("support"),
-                 F.lit(2)),
-        F.struct(F.lit("micro avg"), F.col("mic_p"), F.col("mic_r"), F.col("mic_f"), F.col("support"),
-                 F.lit(3)),
+        row("accuracy", nul, nul, F.col("acc"), 1),
+        row("macro avg", F.col("mac_p"), F.col("mac_r"), F.col("mac_f"), 2),
+        row("micro avg", F.col("mic_p"), F.col("mic_r"), F.col("mic_f"), 3),
     )).alias("_r")).select(*group_cols, "_r.*", F.lit(None).cast(per.schema["class"].dataType).alias("class"))
     return per.unionByName(extra)
 
