@@ -26,8 +26,9 @@ def fold_contexts(design: DataFrame, n_splits: int = 5) -> DataFrame:
     """Training rows once per fold: ``ctx`` = fold number, ``role`` = train/validate."""
     train = design.where(F.col("split") == "train")
     return train.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1))).cast("int").alias("ctx")
-    ).withColumn("role", F.when(F.col("fold") == F.col("ctx"), "validate").otherwise("train"))
+        "*", F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1))).alias("ctx")
+    ).withColumn("ctx", F.col("ctx").cast("int")).withColumn(
+        "role", F.when(F.col("fold") == F.col("ctx"), "validate").otherwise("train"))
 
 
 def holdout_context(design: DataFrame) -> DataFrame:
