@@ -52,13 +52,20 @@ class Study:
         return fam.prepare_family(ctx, self.spec, family, ["ctx"], F.col("role") == "train", n_bins)
 
 
+SEVERITY_LABEL = "severity_level"
+
+
 def study(spark: SparkSession, tables_dir: str, job: str, label: str | None = None) -> Study:
+    """Prepared rows and their split.  ``label`` may be ``SEVERITY_LABEL``: the
+    severity column itself, with a missing severity read as 0."""
     p = prepare(spark, tables_dir, job)
     lab = label or p.spec.label
     records = p.records
+    if lab == SEVERITY_LABEL:
+        records = records.withColumn(lab, F.coalesce(F.col(p.spec.severity), F.lit(0)).cast("int"))
     if lab not in records.columns:
         raise ValueError(f"unknown label {lab}")
-    return Study(p, holdout_design(p, lab), lab)
+    return Study(p, holdout_design(p, lab, records=records), lab)
 
 
 def grid(spark: SparkSession, tables_dir: str, model: str) -> list[dict]:

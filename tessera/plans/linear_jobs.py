@@ -32,15 +32,14 @@ def _two_classes(s: Study, train: DataFrame) -> list:
 # ---------------------------------------------------------------- least squares
 
 def ls_models(s: Study, train: DataFrame, lambdas: dict, group_cols: list[str] | None = None) -> dict:
-    """{model key: weights (features..., intercept)} for every (group, lambda)."""
+    """{key: weights (features..., intercept)}; with ``group_cols`` each key is a group tuple."""
     group_cols = group_cols or []
     lo, hi = _two_classes(s, train)
     t = F.when(F.col(s.label) == hi, F.lit(1.0)).otherwise(F.lit(-1.0))
     sums = linear.gram_sums(train, list(s.spec.features), t, group_cols)
     out = {}
     for key, lam in lambdas.items():
-        g = key[0] if isinstance(key, tuple) else ()
-        gram, rhs = sums[g if group_cols else ()]
+        gram, rhs = sums[key if group_cols else ()]
         out[key] = linear.solve_least_squares(gram, rhs, lam)
     return out
 

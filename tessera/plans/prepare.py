@@ -104,10 +104,12 @@ def prepare(spark: SparkSession, tables_dir: str, job: str = "prepare_records")
 
 
 def holdout_design(prepared: PreparedRecords, label: str | None = None, seed: int = SEED,
-                   test_size: float = TEST_SIZE, n_splits: int = N_SPLITS) -> DataFrame:
+                   test_size: float = TEST_SIZE, n_splits: int = N_SPLITS,
+                   records: DataFrame | None = None) -> DataFrame:
     """Prepared rows with ``split`` and stratified ``fold`` columns, written once."""
     spec = prepared.spec
     label = label or spec.label
-    design = split_and_folds(prepared.records, spec.key, label, seed, test_size, n_splits)
+    rows = records if records is not None else prepared.records
+    design = split_and_folds(rows, spec.key, label, seed, test_size, n_splits)
     name = "design" if label == spec.label else f"design_{label}"
     return write_table(design, f"{prepared.run_dir}/{name}")
