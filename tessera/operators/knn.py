@@ -34,20 +34,28 @@ from tessera.session import ship_package
 METRICS = ("euclidean", "manhattan")
 QUERY_BLOCK = 4000
 CANDIDATE_BLOCK = 16000
-SLICE = 256
+SLICE = 32  # query rows per distance slice: small slices stay in cache
 
 
 def _block_topk(q_ids, q_x, c_ids, c_lab, c_x, k, metric):
     order = np.argsort(c_ids, kind="stable")
     c_ids, c_lab, c_x = c_ids[order], c_lab[order], c_x[order]
     kk = min(k, len(c_ids))
+    ct = np.ascontiguousarray(c_x.T)
+    dist_buf = np.empty((SLICE, len(c_ids)))
+    tmp_buf = np.empty((SLICE, len(c_ids)))
     out_q, out_c, out_d, out_l = [], [], [], []
     for s in range(0, len(q_ids), SLICE):
         qs = q_x[s:s + SLICE]
-        dist = np.zeros((len(qs), len(c_ids)))
+        dist, tmp = dist_buf[:len(qs)], tmp_buf[:len(qs)]
+        dist.fill(0.0)
         for j in range(q_x.shape[1]):
-            diff = qs[:, j:j + 1] - c_x[None, :, j]
-            dist += diff * diff if metric == "euclidean" else np.abs(diff)
+            np.subtract(qs[:, j:j + 1], ct[j], out=tmp)
+            if metric == "euclidean":
+                np.multiply(tmp, tmp, out=tmp)
+            else:
+                np.abs(tmp, out=tmp)
+            dist += tmp
         if metric == "euclidean":
             np.sqrt(dist, out=dist)
         kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1:kk]
@@ -107,7 +115,11 @@ def knn_join(queries: DataFrame, candidates: DataFrame, features: list[str], k:
         return pd.DataFrame({"ctx": pdf["ctx"].iloc[0], "query_id": qi, "train_id": ci,
                              "distance": dist, "train_label": lab.astype("int32")})
 
-    partial = q.unionByName(c).groupBy("ctx", "qb", "tb").applyInPandas(per_group, schema)
+    # The block groups are few but compute-heavy: an explicit partition count keeps
+    # adaptive execution from packing several of them into one task.
+    n_groups = max(1, len(n_q)) * qb * tb
+    blocks = q.unionByName(c).repartition(n_groups, "ctx", "qb", "tb")
+    partial = blocks.groupBy("ctx", "qb", "tb").applyInPandas(per_group, schema)
     w = Window.partitionBy("ctx", "query_id").orderBy("distance", "train_id")
     return (partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(F.col("ctx").alias(ctx_col), "query_id", F.col("rank").cast("int").alias("rank"),

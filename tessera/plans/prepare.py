@@ -19,6 +19,7 @@ from tessera.operators import cleaning
 from tessera.operators.split import split_and_folds
 from tessera.session import new_run_dir, write_table
 from tessera.sources import FeatureSpec, read_table
+from tessera.sources.tables import table_path
 
 SEED = 42
 TEST_SIZE = 0.2
@@ -92,14 +93,40 @@ class PreparedRecords:
     run_dir: str
 
 
+# Written preparations of this application, reused while their sources are unchanged.
+_MATERIALIZED: dict[tuple, tuple] = {}
+
+
+def _source_signature(spark: SparkSession, tables_dir: str) -> tuple:
+    """(modification time, bytes, files) of the source tables, via the Hadoop file system."""
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    sig = []
+    for name in (RECORDS, ROLES):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        summary = fs.getContentSummary(path)
+        sig.append((fs.getFileStatus(path).getModificationTime(), summary.getLength(), summary.getFileCount()))
+    return (sc.applicationId, tables_dir, tuple(sig))
+
+
 def prepare(spark: SparkSession, tables_dir: str, job: str = "prepare_records") -> PreparedRecords:
-    """Run the whole preparation; the prepared table and dictionary are written."""
-    spec = load_spec(spark, tables_dir)
+    """Run the whole preparation; the prepared table and dictionary are written.
+
+    Within one application, a preparation already written for unchanged source
+    tables is read back instead of recomputed (a materialised intermediate).
+    """
     run_dir = new_run_dir(spark, job)
+    key = _source_signature(spark, tables_dir)
+    if key in _MATERIALIZED:
+        spec, prep, prepared_path = _MATERIALIZED[key]
+        return PreparedRecords(spec, prep, spark.read.parquet(prepared_path), run_dir)
+    spec = load_spec(spark, tables_dir)
     distinct = write_table(distinct_records(spark, tables_dir, spec), f"{run_dir}/distinct_records")
     prep = Preparation.fit(distinct, spec)
     prepared = write_table(prep.transform(distinct), f"{run_dir}/prepared_records")
     prep.dictionary.table.write.parquet(f"{run_dir}/category_dictionary")
+    _MATERIALIZED[key] = (spec, prep, f"{run_dir}/prepared_records")
     return PreparedRecords(spec, prep, prepared, run_dir)
 
 
@@ -110,6 +137,22 @@ def holdout_design(prepared: PreparedRecords, label: str | None = None, seed: in
     spec = prepared.spec
     label = label or spec.label
     rows = records if records is not None else prepared.records
-    design = split_and_folds(rows, spec.key, label, seed, test_size, n_splits)
     name = "design" if label == spec.label else f"design_{label}"
-    return write_table(design, f"{prepared.run_dir}/{name}")
+    key = ("design", _prepared_source(rows), label, seed, test_size, n_splits)
+    if key[1] is not None and key in _MATERIALIZED:
+        return prepared.records.sparkSession.read.parquet(_MATERIALIZED[key][0])
+    design = write_table(split_and_folds(rows, spec.key, label, seed, test_size, n_splits),
+                         f"{prepared.run_dir}/{name}")
+    if key[1] is not None:
+        _MATERIALIZED[key] = (f"{prepared.run_dir}/{name}",)
+    return design
+
+
+def _prepared_source(rows: DataFrame) -> str | None:
+    """The written prepared table ``rows`` was read from, if it is exactly that table."""
+    files = rows.inputFiles()
+    for spec_, prep_, path in [v for v in _MATERIALIZED.values() if len(v) == 3]:
+        if files and all(f.startswith(path.replace("file:", "")) or path in f for f in files):
+            if rows.columns == rows.sparkSession.read.parquet(path).columns:
+                return path
+    return None
