@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 AVERAGES = ("binary", "macro", "micro", "none")
 
 
-def _div(num, den):
+def ratio_or_zero(num, den):
+    """num / den as a double, 0 when the denominator is 0."""
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den.cast("double"))
 
 
@@ -73,10 +74,10 @@ def class_error_counts(pred: DataFrame, group_cols: list[str], label: str = "lab
 
 def per_class_scores(errors: DataFrame) -> DataFrame:
     """Adds precision, recall and f1 per class."""
-    p = _div(F.col("tp"), F.col("tp") + F.col("fp"))
-    r = _div(F.col("tp"), F.col("tp") + F.col("fn"))
+    p = ratio_or_zero(F.col("tp"), F.col("tp") + F.col("fp"))
+    r = ratio_or_zero(F.col("tp"), F.col("tp") + F.col("fn"))
     return (errors.withColumn("precision", p).withColumn("recall", r)
-            .withColumn("f1", _div(2 * F.col("precision") * F.col("recall"),
+            .withColumn("f1", ratio_or_zero(2 * F.col("precision") * F.col("recall"),
                                    F.col("precision") + F.col("recall"))))
 
 
@@ -87,9 +88,9 @@ def averaged(pred: DataFrame, group_cols: list[str], metric: str, pos_label: int
         raise ValueError(f"unknown metric {metric}")
     scores = per_class_scores(class_error_counts(pred, group_cols, label, prediction))
     tp, fp, fn = F.sum("tp"), F.sum("fp"), F.sum("fn")
-    micro_p, micro_r = _div(tp, tp + fp), _div(tp, tp + fn)
+    micro_p, micro_r = ratio_or_zero(tp, tp + fp), ratio_or_zero(tp, tp + fn)
     micro = {"precision": micro_p, "recall": micro_r,
-             "f1": _div(2 * micro_p * micro_r, micro_p + micro_r)}[metric]
+             "f1": ratio_or_zero(2 * micro_p * micro_r, micro_p + micro_r)}[metric]
     summary = scores.groupBy(*group_cols).agg(
         F.coalesce(F.max(F.when(F.col("class") == pos_label, F.col(metric))), F.lit(0.0)).alias("binary"),
         F.avg(metric).alias("macro"), micro.alias("micro"))
@@ -128,11 +129,11 @@ def classification_report(pred: DataFrame, group_cols: list[str], label: str = "
     per = scores.select(*group_cols, F.col("class").cast("string").alias("row_name"),
                         "precision", "recall", "f1", "support", F.lit(0).alias("_order"), "class")
     tp, fp, fn, n = F.sum("tp"), F.sum("fp"), F.sum("fn"), F.sum("support")
-    mp, mr = _div(tp, tp + fp), _div(tp, tp + fn)
+    mp, mr = ratio_or_zero(tp, tp + fp), ratio_or_zero(tp, tp + fn)
     summ = scores.groupBy(*group_cols).agg(
-        _div(tp, n).alias("acc"), F.avg("precision").alias("mac_p"), F.avg("recall").alias("mac_r"),
+        ratio_or_zero(tp, n).alias("acc"), F.avg("precision").alias("mac_p"), F.avg("recall").alias("mac_r"),
         F.avg("f1").alias("mac_f"), mp.alias("mic_p"), mr.alias("mic_r"),
-        _div(2 * mp * mr, mp + mr).alias("mic_f"), n.cast("long").alias("support"))
+        ratio_or_zero(2 * mp * mr, mp + mr).alias("mic_f"), n.cast("long").alias("support"))
     nul = F.lit(None).cast("double")
 
     def row(name, p, r, f, order):

@@ -48,6 +48,11 @@ def recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     return round_doubles(metrics.averaged(_preds(spark, tables_dir), ["run_id"], "recall"))
 
 
+def f1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Binary, macro, micro and per-class F1 per run (macro is the mean of per-class F1)."""
+    return round_doubles(metrics.averaged(_preds(spark, tables_dir), ["run_id"], "f1"))
+
+
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-class precision, recall, F1, support plus accuracy, macro and micro rows, per run."""
     rep = metrics.classification_report(_preds(spark, tables_dir), ["run_id"])
@@ -150,3 +155,69 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     # A configuration count, not a row count, is ranked here.
     rank = F.rank().over(Window.orderBy(F.col("test_accuracy").desc_nulls_last()))
     return round_doubles(board.withColumn("rank", rank.cast("int")))
+
+
+# Probability cut-offs of the threshold sweep: 0.05, 0.10, ..., 0.95.
+THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
+
+
+def _binary_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of binary-target runs that stored a class-1 probability."""
+    return _preds(spark, tables_dir).where(
+        (F.col("task") == "target") & F.col("proba").isNotNull() & F.col("label").isNotNull())
+
+
+def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts, precision, recall, F1 and accuracy of every probabilistic run
+    when class 1 is predicted at ``proba >= threshold``, for each threshold in THRESHOLDS.
+
+    One grouped aggregate with a conditional count per threshold and class, so the
+    prediction rows are read once and combined map-side; only the per-run result is
+    unpivoted into one row per threshold.
+    """
+    rows = _binary_probabilities(spark, tables_dir)
+    pos = F.col("label") == 1
+    aggs = [F.sum(pos.cast("long")).alias("_p"), F.sum((~pos).cast("long")).alias("_n")]
+    for i, t in enumerate(THRESHOLDS):
+        hit = F.col("proba") >= F.lit(t)
+        aggs.append(F.count(F.when(hit & pos, 1)).alias(f"_tp{i}"))
+        aggs.append(F.count(F.when(hit & ~pos, 1)).alias(f"_fp{i}"))
+    per_run = rows.groupBy("run_id", "model").agg(*aggs)
+    long = per_run.select("run_id", "model", "_p", "_n", F.explode(F.array(*[
+        F.struct(F.lit(t).alias("threshold"), F.col(f"_tp{i}").alias("tp"), F.col(f"_fp{i}").alias("fp"))
+        for i, t in enumerate(THRESHOLDS)])).alias("_t")).select("run_id", "model", "_p", "_n", "_t.*")
+    tp, fp = F.col("tp"), F.col("fp")
+    fn, tn = F.col("_p") - tp, F.col("_n") - fp
+    prec = metrics.ratio_or_zero(tp, tp + fp)
+    rec = metrics.ratio_or_zero(tp, F.col("_p"))
+    out = long.select("run_id", "model", "threshold", "tp", "fp", fn.alias("fn"), tn.alias("tn"),
+                      prec.alias("precision"), rec.alias("recall"))
+    out = out.withColumn("f1", metrics.ratio_or_zero(2 * F.col("precision") * F.col("recall"),
+                                                     F.col("precision") + F.col("recall")))
+    out = out.withColumn("accuracy", (F.col("tp") + F.col("tn"))
+                         / (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).cast("double"))
+    return round_doubles(out)
+
+
+def calibration_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reliability table of every probabilistic run: rows binned by tenths of the
+    predicted class-1 probability ([0, 0.1), ..., [0.9, 1]), with the bin's mean
+    probability, its observed share of class 1, their gap, and the run's expected
+    calibration error (bin-size-weighted mean of |gap|).
+
+    Equal-width bins are a plain grouped aggregate, so no run is ever sorted or
+    gathered into one task.  Empty bins have no row.
+    """
+    rows = _binary_probabilities(spark, tables_dir)
+    p = F.least(F.greatest(F.col("proba"), F.lit(0.0)), F.lit(1.0))
+    bin_ = F.least(F.floor(p * 10), F.lit(9)).cast("int")
+    bins = rows.groupBy("run_id", "model", bin_.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("proba").alias("mean_proba"),
+        F.avg((F.col("label") == 1).cast("double")).alias("positive_rate"))
+    bins = bins.withColumn("gap", F.col("positive_rate") - F.col("mean_proba"))
+    run = Window.partitionBy("run_id")
+    ece = F.sum(F.col("n") * F.abs(F.col("gap"))).over(run) / F.sum("n").over(run)
+    out = bins.select("run_id", "model", "bin", (F.col("bin") / 10.0).alias("bin_low"),
+                      ((F.col("bin") + 1) / 10.0).alias("bin_high"), "n", "mean_proba", "positive_rate", "gap",
+                      ece.alias("run_ece"))
+    return round_doubles(out)

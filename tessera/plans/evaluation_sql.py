@@ -59,6 +59,22 @@ PRECISION_SQL = _averaged("precision", "prec",
 RECALL_SQL = _averaged("recall", "rec",
                        "case when sum(tp) + sum(fn) = 0 then 0.0 else sum(tp) / (sum(tp) + sum(fn)) end")
 
+F1_SQL = _ERRORS + """,
+micro as (
+  select run_id,
+         case when sum(tp) + sum(fp) = 0 then 0.0 else sum(tp) / (sum(tp) + sum(fp)) end as mp,
+         case when sum(tp) + sum(fn) = 0 then 0.0 else sum(tp) / (sum(tp) + sum(fn)) end as mr
+  from scores2 group by run_id)
+select run_id, 'binary' as average, round(coalesce(max(case when class = 1 then f end), 0.0), 9) as f1
+from scores2 group by run_id
+union all
+select run_id, 'macro', round(avg(f), 9) from scores2 group by run_id
+union all
+select run_id, 'micro', round(case when mp + mr = 0 then 0.0 else 2 * mp * mr / (mp + mr) end, 9) from micro
+union all
+select run_id, 'class_' || cast(class as varchar), round(f, 9) from scores2
+"""
+
 CLASSIFICATION_REPORT_SQL = _ERRORS + """,
 micro as (
   select run_id, sum(tp) / sum(support) as acc,
@@ -175,3 +191,38 @@ select run_id, dataset, cast(sum(support) as bigint) as n, round(sum(tp) / sum(s
        round(avg(f), 9) as macro_f1
 from s2 group by run_id, dataset
 """
+
+_BINARY_PROBA = """
+with p as (select run_id, model, label, proba from model_predictions
+           where task = 'target' and proba is not null and label is not null)
+"""
+
+THRESHOLD_SWEEP_SQL = _BINARY_PROBA + """,
+t as (select cast(round(i * 0.05, 2) as double) as threshold from range(1, 20) r(i)),
+c as (
+  select p.run_id, p.model, t.threshold,
+         count(*) filter (where p.proba >= t.threshold and p.label = 1) as tp,
+         count(*) filter (where p.proba >= t.threshold and p.label <> 1) as fp,
+         count(*) filter (where p.proba < t.threshold and p.label = 1) as fn,
+         count(*) filter (where p.proba < t.threshold and p.label <> 1) as tn
+  from p cross join t group by p.run_id, p.model, t.threshold),
+s as (select *, case when tp + fp = 0 then 0.0 else tp / (tp + fp) end as pr,
+             case when tp + fn = 0 then 0.0 else tp / (tp + fn) end as rc from c)
+select run_id, model, threshold, tp, fp, fn, tn, round(pr, 9) as precision, round(rc, 9) as recall,
+       round(case when pr + rc = 0 then 0.0 else 2 * pr * rc / (pr + rc) end, 9) as f1,
+       round((tp + tn) / (tp + fp + fn + tn), 9) as accuracy
+from s
+"""
+
+CALIBRATION_BY_DECILE_SQL = _BINARY_PROBA + """,
+b as (
+  select run_id, model, cast(least(floor(least(greatest(proba, 0.0), 1.0) * 10), 9) as integer) as bin,
+         count(*) as n, avg(proba) as mean_proba,
+         avg(case when label = 1 then 1.0::double else 0.0::double end) as positive_rate
+  from p group by all),
+g as (select *, positive_rate - mean_proba as gap from b)
+select run_id, model, bin, round(bin / 10.0, 9) as bin_low, round((bin + 1) / 10.0, 9) as bin_high, n,
+       round(mean_proba, 9) as mean_proba, round(positive_rate, 9) as positive_rate, round(gap, 9) as gap,
+       round(sum(n * abs(gap)) over (partition by run_id) / sum(n) over (partition by run_id), 9) as run_ece
+from g
+"""

@@ -184,6 +184,14 @@ def logistic_proba(spark: SparkSession, tables_dir: str) -> DataFrame:
     return round_doubles(out.select(s.key, F.col("score").alias("z"), "proba"))
 
 
+def logistic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logit x . coef + intercept of the logistic model for every test row."""
+    s = study(spark, tables_dir, "logistic_scores")
+    train, test = _rows(s)
+    out = _logit_rows(s, test, {(): _logistic_default(s, train)})
+    return round_doubles(out.select(s.key, "score"))
+
+
 def logistic_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic class of every test row at threshold 0.5."""
     s = study(spark, tables_dir, "logistic_predict")

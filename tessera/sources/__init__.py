@@ -8,6 +8,7 @@ from tessera.sources.tables import (
     RECORD_SCHEMA,
     ROLES_SCHEMA,
     SchemaMismatchError,
+    read_csv_table,
     read_table,
 )
 
@@ -19,5 +20,6 @@ __all__ = [
     "RECORD_SCHEMA",
     "ROLES_SCHEMA",
     "SchemaMismatchError",
+    "read_csv_table",
     "read_table",
 ]

@@ -130,3 +130,17 @@ def read_table(
     df = spark.read.parquet(table_path(tables_dir, name))
     check_schema(df.schema, declared, name)
     return df.select(*declared.fieldNames())
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
+    """Read a headed CSV file or folder with a declared schema.
+
+    The schema is given, never inferred: inference reads the data twice and its
+    guesses vary with the sample.  Empty fields and ``NaN`` become missing values;
+    ``options`` pass through to the CSV reader (for example ``timestampFormat``).
+    """
+    reader = spark.read.schema(schema).option("header", "true").option("nullValue", "") \
+        .option("nanValue", "NaN").option("mode", "PERMISSIVE")
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.csv(path)

@@ -14,6 +14,9 @@ CASES = [
     (evaluation_jobs.confusion_matrix, evaluation_sql.CONFUSION_MATRIX_SQL),
     (evaluation_jobs.classification_report, evaluation_sql.CLASSIFICATION_REPORT_SQL),
     (evaluation_jobs.precision, evaluation_sql.PRECISION_SQL),
+    (evaluation_jobs.f1, evaluation_sql.F1_SQL),
+    (evaluation_jobs.threshold_sweep, evaluation_sql.THRESHOLD_SWEEP_SQL),
+    (evaluation_jobs.calibration_by_decile, evaluation_sql.CALIBRATION_BY_DECILE_SQL),
     (evaluation_jobs.score_histogram, evaluation_sql.SCORE_HISTOGRAM_SQL),
     (evaluation_jobs.select_best, evaluation_sql.SELECT_BEST_SQL),
     (evaluation_jobs.model_leaderboard, evaluation_sql.MODEL_LEADERBOARD_SQL),
@@ -33,9 +36,29 @@ def _norm(v):
     return v
 
 
+# Jobs over the prediction log, also checked on the copy with NULLs and repeated keys.
+ODD_CASES = [
+    (evaluation_jobs.f1, evaluation_sql.F1_SQL),
+    (evaluation_jobs.threshold_sweep, evaluation_sql.THRESHOLD_SWEEP_SQL),
+    (evaluation_jobs.calibration_by_decile, evaluation_sql.CALIBRATION_BY_DECILE_SQL),
+    (evaluation_jobs.classification_report, evaluation_sql.CLASSIFICATION_REPORT_SQL),
+]
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_dir, job, sql):
-    tables = os.path.join(data_dir, "sf0.01")
+    _check(spark, os.path.join(data_dir, "sf0.01"), job, sql)
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_matches_sql_on_odd_rows(spark, data_dir, job, sql):
+    tables = os.path.join(data_dir, "odd")
+    if not os.path.isdir(tables):
+        pytest.skip("no odd-rows copy of the tables")
+    _check(spark, tables, job, sql)
+
+
+def _check(spark, tables, job, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:

@@ -86,3 +86,17 @@ def test_tree_levels_on_spark_equal_local_growth(spark):
         assert np.allclose(spark_levels["threshold"].fillna(-1), local["threshold"].fillna(-1))
         whole = tree.grow_local(x, y, 2, prm, 400, "", 0)
         assert len(whole) == len(local)
+
+
+def test_logistic_scores_are_the_logit_of_logistic_proba(spark, data_dir):
+    import os
+
+    from tessera.plans import linear_jobs
+
+    tables = os.path.join(data_dir, "sf0.001")
+    scores = {r.record_id: r.score for r in linear_jobs.logistic_scores(spark, tables).collect()}
+    proba = linear_jobs.logistic_proba(spark, tables).collect()
+    assert scores and set(scores) == {r.record_id for r in proba}
+    for r in proba:
+        assert scores[r.record_id] == pytest.approx(r.z, abs=1e-12)
+        assert r.proba == pytest.approx(1 / (1 + np.exp(-r.z)), abs=1e-9)

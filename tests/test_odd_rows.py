@@ -38,3 +38,17 @@ def test_declared_schema_is_enforced(spark, odd):
     wrong = T.StructType([T.StructField("record_id", T.StringType())])
     with pytest.raises(SchemaMismatchError):
         read_table(spark, odd, "heart_records", wrong)
+
+
+def test_csv_round_trip(spark, data_dir, tmp_path):
+    from tessera.sources import RECORD_SCHEMA, read_csv_table
+
+    src = read_table(spark, os.path.join(data_dir, "sf0.001"), "heart_records")
+    fmt = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    target = str(tmp_path / "records_csv")
+    # The writer trims spaces by default; the stored values keep theirs.
+    src.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false") \
+        .option("ignoreTrailingWhiteSpace", "false").options(**fmt).csv(target)
+    back = read_csv_table(spark, target, RECORD_SCHEMA, **fmt)
+    assert back.schema == src.schema
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
