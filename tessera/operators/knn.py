@@ -34,7 +34,7 @@ from tessera.session import ship_package
 METRICS = ("euclidean", "manhattan")
 QUERY_BLOCK = 4000
 CANDIDATE_BLOCK = 16000
-SLICE = 32  # query rows per distance slice: small slices stay in cache
+SLICE = 8  # query rows per distance slice: small slices stay in cache
 
 
 def _block_topk(q_ids, q_x, c_ids, c_lab, c_x, k, metric):
@@ -44,12 +44,16 @@ def _block_topk(q_ids, q_x, c_ids, c_lab, c_x, k, metric):
     ct = np.ascontiguousarray(c_x.T)
     dist_buf = np.empty((SLICE, len(c_ids)))
     tmp_buf = np.empty((SLICE, len(c_ids)))
-    out_q, out_c, out_d, out_l = [], [], [], []
+    out_q, out_c, out_d = [], [], []
     for s in range(0, len(q_ids), SLICE):
         qs = q_x[s:s + SLICE]
         dist, tmp = dist_buf[:len(qs)], tmp_buf[:len(qs)]
-        dist.fill(0.0)
-        for j in range(q_x.shape[1]):
+        np.subtract(qs[:, 0:1], ct[0], out=dist)
+        if metric == "euclidean":
+            np.multiply(dist, dist, out=dist)
+        else:
+            np.abs(dist, out=dist)
+        for j in range(1, q_x.shape[1]):
             np.subtract(qs[:, j:j + 1], ct[j], out=tmp)
             if metric == "euclidean":
                 np.multiply(tmp, tmp, out=tmp)
@@ -59,18 +63,22 @@ def _block_topk(q_ids, q_x, c_ids, c_lab, c_x, k, metric):
         if metric == "euclidean":
             np.sqrt(dist, out=dist)
         kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1:kk]
-        less = dist < kth
-        need = kk - less.sum(axis=1, keepdims=True)
-        eq = dist == kth
-        take = less | (eq & (np.cumsum(eq, axis=1) <= need))
-        rows, cols = np.nonzero(take)
+        # Everything strictly nearer than the k-th distance is kept; of the rows
+        # tied at it, the lowest candidate keys fill the remaining places.
+        lr, lc = np.nonzero(dist < kth)
+        er, ec = np.nonzero(dist == kth)
+        need = kk - np.bincount(lr, minlength=len(qs))
+        first = np.searchsorted(er, np.arange(len(qs)))
+        keep = (np.arange(len(er)) - first[er]) < need[er]
+        rows = np.concatenate([lr, er[keep]])
+        cols = np.concatenate([lc, ec[keep]])
         out_q.append(q_ids[s:s + SLICE][rows])
-        out_c.append(c_ids[cols])
+        out_c.append(cols)
         out_d.append(dist[rows, cols])
-        out_l.append(c_lab[cols])
     if not out_q:
         return None
-    return np.concatenate(out_q), np.concatenate(out_c), np.concatenate(out_d), np.concatenate(out_l)
+    cols = np.concatenate(out_c)
+    return np.concatenate(out_q), c_ids[cols], np.concatenate(out_d), c_lab[cols]
 
 
 def knn_join(queries: DataFrame, candidates: DataFrame, features: list[str], k: int, metric: str,
@@ -89,14 +97,14 @@ def knn_join(queries: DataFrame, candidates: DataFrame, features: list[str], k:
     n_c = {r[ctx_col]: r["count"] for r in candidates.groupBy(ctx_col).count().collect()}
     qb = max(1, max(math.ceil(r["count"] / QUERY_BLOCK) for r in n_q)) if n_q else 1
     tb = max(1, max(math.ceil(v / CANDIDATE_BLOCK) for v in n_c.values())) if n_c else 1
-    d = len(features)
-    fx = F.array(*[F.col(f).cast("double") for f in features])
+    fx = [F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)]
+    x_cols = [f"_x{i}" for i in range(len(features))]
     q = queries.select(F.col(ctx_col).alias("ctx"), F.col(query_key).cast("long").alias("id"),
-                       F.lit(None).cast("int").alias("lab"), fx.alias("x"),
+                       F.lit(None).cast("int").alias("lab"), *fx,
                        F.pmod(F.xxhash64(query_key), F.lit(qb)).cast("int").alias("qb"),
                        F.explode(F.sequence(F.lit(0), F.lit(tb - 1))).alias("tb"), F.lit(0).alias("side"))
     c = candidates.select(F.col(ctx_col).alias("ctx"), F.col(cand_key).cast("long").alias("id"),
-                          F.col(cand_label).cast("int").alias("lab"), fx.alias("x"),
+                          F.col(cand_label).cast("int").alias("lab"), *fx,
                           F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("qb"),
                           F.pmod(F.xxhash64(cand_key), F.lit(tb)).cast("int").alias("tb"), F.lit(1).alias("side"))
     schema = T.StructType([T.StructField("ctx", queries.schema[ctx_col].dataType),
@@ -108,8 +116,8 @@ def knn_join(queries: DataFrame, candidates: DataFrame, features: list[str], k:
         cs = pdf[pdf["side"] == 1]
         if qs.empty or cs.empty:
             return pd.DataFrame({n: [] for n in schema.fieldNames()})
-        q_x = np.stack(qs["x"].to_numpy()).reshape(len(qs), d)
-        c_x = np.stack(cs["x"].to_numpy()).reshape(len(cs), d)
+        q_x = qs[x_cols].to_numpy(dtype=np.float64)
+        c_x = cs[x_cols].to_numpy(dtype=np.float64)
         res = _block_topk(qs["id"].to_numpy(), q_x, cs["id"].to_numpy(), cs["lab"].to_numpy(), c_x, k, metric)
         qi, ci, dist, lab = res
         return pd.DataFrame({"ctx": pdf["ctx"].iloc[0], "query_id": qi, "train_id": ci,
