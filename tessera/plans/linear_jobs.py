@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tessera.functions import argmax_label, round_doubles, safe_sigmoid, softmax_shares
 from tessera.operators import linear, logistic, metrics
 from tessera.plans.context import HOLDOUT, Study, grid, study
+from tessera.plans.features import fold_contexts
+from tessera.session import write_table
 
 DEFAULT_LOGISTIC = logistic.GDConfig(learning_rate=0.1, n_epochs=2000, tol=1e-8, reg=0.1)
 REG_PARAM = 1e-6
@@ -407,9 +409,9 @@ def class_variance_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def qda_cv(s: Study) -> DataFrame:
     """Per-fold QDA accuracy on training rows standardised once with all training rows."""
-    rows = s.family("linear")
-    ctx = s.contexts(with_holdout=False)
-    prepared = ctx.select("ctx", "role", s.key).join(rows.drop("fold", "split"), s.key)
+    # Standardised once with all training rows, then cut into folds: the rows already
+    # carry their split and fold, so the fold contexts need no join.
+    prepared = fold_contexts(s.family("linear"))
     m = linear.class_moments(prepared.where(F.col("role") == "train"), list(s.spec.features), s.label, ["ctx"])
     val = prepared.where(F.col("role") == "validate")
     pred = discriminant_predictions(s, val, "qda", m, ["ctx"])
@@ -427,21 +429,21 @@ def cross_validate_prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
 def discriminant_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """LDA and QDA: holdout quality, CV on pre-standardised training rows, parameter counts."""
     s = study(spark, tables_dir, "discriminant_study")
-    train, test = _rows(s)
+    rows = s.family("linear")
+    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     m = moments(s, train)
     k = len(m.classes[()])
     d = len(s.spec.features)
-    rows = s.family("linear")
-    ctx = s.contexts(with_holdout=False)
-    prepared = ctx.select("ctx", "role", s.key).join(rows.drop("fold", "split"), s.key)
+    prepared = fold_contexts(rows)
     mcv = linear.class_moments(prepared.where(F.col("role") == "train"), list(s.spec.features), s.label, ["ctx"])
     val = prepared.where(F.col("role") == "validate")
     truth_val = val.select("ctx", s.key, F.col(s.label).alias("target"))
     truth = test.select(s.key, F.col(s.label).alias("target"))
     out = []
     for kind, n_params in (("lda", k * d + d * d), ("qda", k * d + k * d * d)):
-        pred = discriminant_predictions(s, test, kind, m).join(truth, s.key)
-        pred.write.parquet(f"{s.run_dir}/{kind}_test_predictions")
+        # The summary reads the written predictions instead of scoring again.
+        pred = write_table(discriminant_predictions(s, test, kind, m).join(truth, s.key),
+                           f"{s.run_dir}/{kind}_test_predictions")
         sc = metrics.summary_scores(pred.withColumn("_g", F.lit(0)), ["_g"], "target").collect()[0]
         cvp = discriminant_predictions(s, val, kind, mcv, ["ctx"]).join(truth_val, ["ctx", s.key])
         folds = [r["accuracy"] for r in metrics.accuracy(cvp, ["ctx"], "target").collect()]
