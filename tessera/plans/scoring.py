@@ -12,13 +12,13 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import round_doubles, safe_sigmoid
 from tessera.operators import cleaning, logistic, scaling
 from tessera.plans.context import HOLDOUT
-from tessera.plans.prepare import Preparation, clean_columns, prepare
+from tessera.plans.prepare import Preparation, clean_columns, distinct_records, load_spec, prepare
 from tessera.sources import FeatureSpec, read_table
 
 SCORING_MODEL = logistic.GDConfig(learning_rate=0.1, n_epochs=2000, tol=1e-8, reg=0.1)
@@ -107,3 +107,60 @@ def score_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/scored_intake")
 
 
+
+
+# Share used in place of an empty bin's 0 in the stability index (ln 0 is undefined).
+PSI_FLOOR = 1e-4
+
+
+def _feature_bins(df: DataFrame, spec: FeatureSpec, edges: DataFrame) -> DataFrame:
+    """(feature, kind, bin) per row and feature: a quantile-bin number for continuous
+    features, the category value for categorical ones, 'missing' for NULL."""
+    cont = list(spec.continuous)
+    binned = scaling.assign_bins(df, edges, cont) if cont else df
+    items = []
+    for f in spec.features:
+        if f in spec.continuous:
+            label, kind = F.col(f).cast("string"), "continuous"
+        else:
+            label, kind = cleaning._order_key(binned, f)[0], "categorical"
+        items.append(F.struct(F.lit(f).alias("feature"), F.lit(kind).alias("kind"),
+                              F.coalesce(label, F.lit("missing")).alias("bin")))
+    return binned.select(F.explode(F.array(*items)).alias("_b")).select("_b.*")
+
+
+def intake_drift(spark: SparkSession, tables_dir: str, n_bins: int = 5) -> DataFrame:
+    """How far each intake feature's distribution has moved from the labelled records.
+
+    Both sides are cleaned alike (NaN and sentinel zeros become missing) but not
+    imputed, so a change in missing rates shows.  Continuous features are cut at
+    exact quantile edges (``n_bins`` bins) fitted on the labelled records;
+    categorical features compare value by value; missing values form their own bin.
+    Per feature and bin: counts and shares on both sides, the bin's term
+    (q - p) ln(q / p) of the population stability index, and the feature's index
+    (their sum), with a share of 0 read as PSI_FLOOR inside the logarithm.
+
+    Each side is one grouped count over (feature, bin), combined map-side, so the
+    work is a scan of each table plus the exact-quantile fit.
+    """
+    spec = load_spec(spark, tables_dir)
+    reference = distinct_records(spark, tables_dir, spec)
+    intake = clean_columns(read_table(spark, tables_dir, "intake_records").select(*spec.features), spec)
+    edges = scaling.quantile_edges(reference, list(spec.continuous), n_bins)
+
+    def counts(df: DataFrame, name: str) -> DataFrame:
+        return _feature_bins(df, spec, edges).groupBy("feature", "kind", "bin").agg(
+            F.count(F.lit(1)).alias(name))
+
+    joined = counts(reference, "train_n").join(counts(intake, "intake_n"), ["feature", "kind", "bin"], "full")
+    joined = joined.fillna(0, ["train_n", "intake_n"])
+    per_feature = Window.partitionBy("feature")
+    p = F.col("train_n") / F.sum("train_n").over(per_feature)
+    q = F.col("intake_n") / F.sum("intake_n").over(per_feature)
+    out = joined.select("feature", "kind", "bin", F.col("train_n").cast("long"), F.col("intake_n").cast("long"),
+                        p.alias("train_share"), q.alias("intake_share"))
+    term = (F.col("intake_share") - F.col("train_share")) * F.log(
+        F.greatest(F.col("intake_share"), F.lit(PSI_FLOOR)) / F.greatest(F.col("train_share"), F.lit(PSI_FLOOR)))
+    out = out.withColumn("psi_term", term)
+    out = out.withColumn("feature_psi", F.sum("psi_term").over(per_feature))
+    return round_doubles(out)

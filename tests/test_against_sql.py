@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tessera.plans import evaluation_jobs, evaluation_sql, preparation_jobs, preparation_sql
+from tessera.plans import evaluation_jobs, evaluation_sql, preparation_jobs, preparation_sql, scoring, scoring_sql
 
 TABLES = ["heart_records", "intake_records", "model_predictions", "search_grid", "feature_roles"]
 
@@ -27,6 +27,7 @@ CASES = [
     (preparation_jobs.bin_edges_quantile, preparation_sql.BIN_EDGES_QUANTILE_SQL),
     (preparation_jobs.category_dictionary, preparation_sql.CATEGORY_DICTIONARY_SQL),
     (preparation_jobs.drift_by_month, preparation_sql.DRIFT_BY_MONTH_SQL),
+    (scoring.intake_drift, scoring_sql.INTAKE_DRIFT_SQL),
 ]
 
 
@@ -36,12 +37,13 @@ def _norm(v):
     return v
 
 
-# Jobs over the prediction log, also checked on the copy with NULLs and repeated keys.
+# Jobs over the prediction log and the intake table, also checked on the copy with NULLs and repeated keys.
 ODD_CASES = [
     (evaluation_jobs.f1, evaluation_sql.F1_SQL),
     (evaluation_jobs.threshold_sweep, evaluation_sql.THRESHOLD_SWEEP_SQL),
     (evaluation_jobs.calibration_by_decile, evaluation_sql.CALIBRATION_BY_DECILE_SQL),
     (evaluation_jobs.classification_report, evaluation_sql.CLASSIFICATION_REPORT_SQL),
+    (scoring.intake_drift, scoring_sql.INTAKE_DRIFT_SQL),
 ]
 
 
