@@ -9,9 +9,10 @@ quadratic whatever the engine.  The join bounds the memory instead:
   copied to each query block and a query row to each candidate block, and the
   pairs are formed with an equi-join on the block numbers (a grouped shuffle),
   never a cross join;
-* inside a group, NumPy computes the distance matrix in slices and keeps, for
-  each query, its k nearest candidates of that block - ties at the k-th distance
-  go to the lower candidate key, exactly;
+* inside a group, NumPy screens the distance matrix in float32 slices, keeps
+  every candidate that the rounding bound cannot rule out, recomputes those
+  exactly in float64 and keeps, for each query, its k nearest candidates of that
+  block - ties at the k-th distance go to the lower candidate key, exactly;
 * a final window keeps the k nearest over the ``TB`` partial lists per query.
 
 Distances are computed from differences, so an exact duplicate has distance 0.
@@ -34,47 +35,81 @@ from tessera.session import ship_package
 METRICS = ("euclidean", "manhattan")
 QUERY_BLOCK = 4000
 CANDIDATE_BLOCK = 16000
-SLICE = 8  # query rows per distance slice: small slices stay in cache
+SLICE = 16  # query rows per distance slice: small slices stay in cache
+F32_UNIT = 2.0 ** -24  # unit roundoff of float32
+
+
+def _exact_distance(diff: np.ndarray, metric: str) -> np.ndarray:
+    """Distances from per-feature differences, summed feature by feature in float64."""
+    if metric == "euclidean":
+        out = diff[:, 0] * diff[:, 0]
+        for j in range(1, diff.shape[1]):
+            out += diff[:, j] * diff[:, j]
+        return np.sqrt(out)
+    out = np.abs(diff[:, 0])
+    for j in range(1, diff.shape[1]):
+        out += np.abs(diff[:, j])
+    return out
+
+
+def _screen_margin(q_x: np.ndarray, c_x: np.ndarray, metric: str) -> np.ndarray:
+    """Per query row, a bound on |float32 screening distance - exact distance|.
+
+    Rounding the inputs, each difference, square and running sum to float32 moves
+    the Manhattan distance by at most (d + 2) u (|q|_1 + |c|_1) and the squared
+    Euclidean distance by at most 2 (d + 6) u (|q|_2^2 + |c|_2^2), u = 2^-24 (first
+    order); the margin doubles that.
+    """
+    d = q_x.shape[1]
+    if metric == "euclidean":
+        return 4 * (d + 6) * F32_UNIT * ((q_x * q_x).sum(axis=1) + (c_x * c_x).sum(axis=1).max())
+    return 2 * (d + 2) * F32_UNIT * (np.abs(q_x).sum(axis=1) + np.abs(c_x).sum(axis=1).max())
 
 
 def _block_topk(q_ids, q_x, c_ids, c_lab, c_x, k, metric):
+    """For each query row, its k nearest candidates: (query ids, candidate ids,
+    distances, candidate labels), ties at the k-th distance to the lower key.
+
+    A float32 pass screens candidates: the exact k nearest all lie within the k-th
+    screened distance plus twice the rounding margin, so only those survivors get
+    the exact float64 distance and the final choice.
+    """
     order = np.argsort(c_ids, kind="stable")
     c_ids, c_lab, c_x = c_ids[order], c_lab[order], c_x[order]
     kk = min(k, len(c_ids))
-    ct = np.ascontiguousarray(c_x.T)
-    dist_buf = np.empty((SLICE, len(c_ids)))
-    tmp_buf = np.empty((SLICE, len(c_ids)))
+    margin = _screen_margin(q_x, c_x, metric)
+    ct = np.ascontiguousarray(c_x.T, dtype=np.float32)
+    q32 = q_x.astype(np.float32)
+    dist_buf = np.empty((SLICE, len(c_ids)), dtype=np.float32)
+    tmp_buf = np.empty((SLICE, len(c_ids)), dtype=np.float32)
     out_q, out_c, out_d = [], [], []
     for s in range(0, len(q_ids), SLICE):
-        qs = q_x[s:s + SLICE]
+        qs = q32[s:s + SLICE]
         dist, tmp = dist_buf[:len(qs)], tmp_buf[:len(qs)]
         np.subtract(qs[:, 0:1], ct[0], out=dist)
         if metric == "euclidean":
             np.multiply(dist, dist, out=dist)
         else:
             np.abs(dist, out=dist)
-        for j in range(1, q_x.shape[1]):
+        for j in range(1, qs.shape[1]):
             np.subtract(qs[:, j:j + 1], ct[j], out=tmp)
             if metric == "euclidean":
                 np.multiply(tmp, tmp, out=tmp)
             else:
                 np.abs(tmp, out=tmp)
             dist += tmp
-        if metric == "euclidean":
-            np.sqrt(dist, out=dist)
-        kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1:kk]
-        # Everything strictly nearer than the k-th distance is kept; of the rows
-        # tied at it, the lowest candidate keys fill the remaining places.
-        lr, lc = np.nonzero(dist < kth)
-        er, ec = np.nonzero(dist == kth)
-        need = kk - np.bincount(lr, minlength=len(qs))
-        first = np.searchsorted(er, np.arange(len(qs)))
-        keep = (np.arange(len(er)) - first[er]) < need[er]
-        rows = np.concatenate([lr, er[keep]])
-        cols = np.concatenate([lc, ec[keep]])
-        out_q.append(q_ids[s:s + SLICE][rows])
-        out_c.append(cols)
-        out_d.append(dist[rows, cols])
+        kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1].astype(np.float64)
+        rows, cols = np.nonzero(dist <= (kth + 2 * margin[s:s + SLICE])[:, None])
+        exact = _exact_distance(q_x[s + rows] - c_x[cols], metric)
+        # Rows come out grouped; within a row order by distance, then candidate key
+        # (candidate positions follow key order), and keep the first kk.
+        o = np.lexsort((cols, exact, rows))
+        rows, cols, exact = rows[o], cols[o], exact[o]
+        rank = np.arange(len(rows)) - np.searchsorted(rows, rows, side="left")
+        keep = rank < kk
+        out_q.append(q_ids[s:s + SLICE][rows[keep]])
+        out_c.append(cols[keep])
+        out_d.append(exact[keep])
     if not out_q:
         return None
     cols = np.concatenate(out_c)
