@@ -100,3 +100,19 @@ def test_logistic_scores_are_the_logit_of_logistic_proba(spark, data_dir):
     for r in proba:
         assert scores[r.record_id] == pytest.approx(r.z, abs=1e-12)
         assert r.proba == pytest.approx(1 / (1 + np.exp(-r.z)), abs=1e-9)
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+def test_knn_screening_separates_distances_float32_cannot(metric):
+    # Distances 1e4 + i * 1e-9 collapse to a few float32 values; the exact pass must
+    # still rank them, and keys are shuffled so key order cannot stand in for it.
+    rng = np.random.default_rng(11)
+    n = 400
+    offsets = rng.permutation(n) * 1e-9
+    cand = np.zeros((n, 3))
+    cand[:, 0] = 1e4 + offsets
+    cand[:, 1] = rng.integers(0, 2, n) * 0.0
+    ids = rng.permutation(n) + 5000
+    got = knn._block_topk(np.array([1]), np.zeros((1, 3)), ids, np.zeros(n, dtype=int), cand, 9, metric)
+    order = sorted(range(n), key=lambda j: (offsets[j], ids[j]))[:9]
+    assert list(got[1]) == [ids[j] for j in order]
