@@ -10,9 +10,11 @@ plus a per-(feature, class) fallback ``ln(alpha / (N_c + alpha * V_j))`` for val
 never seen in training.  ``group_cols`` (folds, bin settings, smoothing grids)
 make every model of a sweep one set of rows in the same tables.
 
-Predict: the long form of the scored rows is joined to the likelihood table
-(values outside the vocabulary use the fallback row), summed per (row, class) with
-the log prior, and the highest score wins, the lowest class on a tie.  A zero
+Predict: each scored row looks its values up in a per-group table of
+value -> log-likelihoods (values outside the vocabulary use the fallback row),
+sums them with the log prior per class, and the highest score wins, the lowest
+class on a tie.  The table is broadcast when its size is checked to be small;
+a larger one is joined to the long form of the scored rows instead.  A zero
 probability is carried as -inf, never as NULL, so it cannot be skipped by ``sum``.
 """
 
@@ -22,11 +24,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions import argmax_label, ln_or_neg_inf, softmax_shares
 from tessera.operators.quantiles import long_form
 
 
+# Largest likelihood table (cells over all groups, features, values and classes)
+# that is shipped to every task for lookup scoring; beyond it scoring joins.
+MAX_LOOKUP_CELLS = 200_000
+
+
 @dataclass
 class NaiveBayesModel:
     group_cols: list[str]
@@ -82,9 +90,56 @@ def _with_group(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:
 
 
 def scores(model: NaiveBayesModel, rows: DataFrame, key: str, features: list[str]) -> DataFrame:
-    """(group..., key, class, score): log prior plus summed log-likelihoods."""
-    g = model.group_cols
+    """(group..., key, class, score): log prior plus summed log-likelihoods.
+
+    A model of at most MAX_LOOKUP_CELLS likelihood cells is scored by lookup (no
+    shuffle of the scored rows); a larger one by joining the long form.
+    """
     rows = _with_group(model, rows)
+    integral = all(isinstance(rows.schema[g].dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType))
+                   for g in model.group_cols)
+    if integral and model.likelihoods.count() <= MAX_LOOKUP_CELLS:
+        return _scores_by_lookup(model, rows, key, features)
+    return _scores_by_join(model, rows, key, features)
+
+
+def _scores_by_lookup(model: NaiveBayesModel, rows: DataFrame, key: str, features: list[str]) -> DataFrame:
+    """Scoring as a projection: one row per model group carries, per feature, a map
+    from value to the log-likelihoods of every class (and the unseen-value row);
+    that small table is broadcast-joined on the group columns, so the scored rows
+    are never unpivoted or shuffled before the arg-max."""
+    g = model.group_cols
+    classes = sorted(r["class"] for r in model.priors.select("class").distinct().collect())
+    per_value = model.likelihoods.groupBy(*g, "feature", "value").agg(
+        F.array(*[F.max(F.when(F.col("class") == c, F.col("log_prob"))) for c in classes]).alias("_lp"))
+    aggs = []
+    for i, f in enumerate(features):
+        here = F.col("feature") == f
+        aggs.append(F.map_from_entries(F.collect_list(F.when(here & F.col("value").isNotNull(), F.struct(
+            "value", "_lp")))).alias(f"_m{i}"))
+        aggs.append(F.max(F.when(here & F.col("value").isNull(), F.col("_lp"))).alias(f"_u{i}"))
+    table = per_value.groupBy(*g).agg(*aggs).join(model.priors.groupBy(*g).agg(
+        F.array(*[F.max(F.when(F.col("class") == c, F.log(F.col("prior")))) for c in classes]).alias("_lprior")),
+        g)
+    joined = rows.join(F.broadcast(table), g)
+    terms = []
+    for i, f in enumerate(features):
+        value = F.col(f).cast("long").cast("int")
+        terms.append(F.coalesce(F.try_element_at(F.col(f"_m{i}"), value), F.col(f"_u{i}")).alias(f"_a{i}"))
+    looked = joined.select(*g, key, "_lprior", *terms)
+    per_class = []
+    for j, c in enumerate(classes):
+        ll = F.col("_a0")[j]
+        for i in range(1, len(features)):
+            ll = ll + F.col(f"_a{i}")[j]
+        per_class.append(F.struct(F.lit(c).alias("class"), (F.col("_lprior")[j] + ll).alias("score"),
+                                  F.col("_lprior")[j].isNotNull().alias("_present")))
+    out = looked.select(*g, key, F.explode(F.array(*per_class)).alias("_s")).select(*g, key, "_s.*")
+    return out.where("_present").drop("_present")
+
+
+def _scores_by_join(model: NaiveBayesModel, rows: DataFrame, key: str, features: list[str]) -> DataFrame:
+    g = model.group_cols
     long = _long_ints(rows, features, g + [key])
     known = model.vocabulary.withColumn("_seen", F.lit(True))
     marked = long.join(known, [*g, "feature", "value"], "left").select(

@@ -134,3 +134,28 @@ def test_metrics_label_union_and_zero_denominators(spark):
     assert f1["macro"] == pytest.approx(1 / 3) and f1["binary"] == 0.0
     cm = metrics.confusion_matrix(p, ["run"]).collect()
     assert len(cm) == 4
+
+
+def test_naive_bayes_lookup_and_join_scoring_agree(spark):
+    # Made-up rows: group 1 has no class 2, the scored rows hold a value never seen
+    # in training, and alpha 0 gives zero probabilities (-inf scores).
+    train = spark.createDataFrame(
+        [(g, k, v, w, y) for g, k, v, w, y in [
+            (0, 1, 0, 1, 0), (0, 2, 1, 1, 1), (0, 3, 1, 0, 2), (0, 4, 2, 0, 1), (0, 5, 0, 1, 0),
+            (1, 6, 0, 0, 0), (1, 7, 1, 1, 1), (1, 8, 1, 0, 1), (1, 9, 0, 0, 0)]],
+        "g int, k long, a int, b int, y int")
+    test = spark.createDataFrame([(0, 10, 0, 1), (0, 11, 5, 0), (1, 12, 1, 1), (1, 13, 7, 0)],
+                                 "g int, k long, a int, b int")
+    for alpha in (0.0, 1.0):
+        m = naive_bayes.fit(train, ["a", "b"], "y", alpha, ["g"])
+        by_lookup = sorted(map(tuple, naive_bayes.scores(m, test, "k", ["a", "b"]).collect()))
+        old = naive_bayes.MAX_LOOKUP_CELLS
+        naive_bayes.MAX_LOOKUP_CELLS = -1
+        try:
+            by_join = sorted(map(tuple, naive_bayes.scores(m, test, "k", ["a", "b"]).collect()))
+        finally:
+            naive_bayes.MAX_LOOKUP_CELLS = old
+        assert len(by_lookup) == len(by_join) == 2 * 3 + 2 * 2
+        for x, y in zip(by_lookup, by_join):
+            assert x[:3] == y[:3]
+            assert x[3] == pytest.approx(y[3], abs=1e-12) or (math.isinf(x[3]) and x[3] == y[3])
