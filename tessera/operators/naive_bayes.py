@@ -55,19 +55,47 @@ def fit(train: DataFrame, features: list[str], label: str, alpha, group_cols: li
         model = fit(train.withColumn("_g", F.lit(0)), features, label, alpha, ["_g"])
         return NaiveBayesModel(["_g"], model.priors, model.likelihoods, model.vocabulary)
     group_cols = list(group_cols)
-    a = F.lit(float(alpha)) if isinstance(alpha, (int, float)) else F.col(alpha)
     if isinstance(alpha, (int, float)) and alpha < 0:
         raise ValueError("alpha must be >= 0")
-    class_n = train.groupBy(*group_cols, F.col(label).alias("class")).agg(F.count(F.lit(1)).alias("n"))
-    priors = class_n.withColumn("prior", F.col("n") / F.sum("n").over(Window.partitionBy(*group_cols)))
-    keep = group_cols + [label] + ([alpha] if not isinstance(alpha, (int, float)) else [])
-    long = _long_ints(train.select(*set(keep + features)), features, keep)
+    alpha_cols = [] if isinstance(alpha, (int, float)) else [alpha]
+    class_n, counts = _counts(train, features, label, group_cols, alpha_cols)
+    return _from_counts(class_n, counts, group_cols, alpha)
+
+
+def fit_grid(train: DataFrame, features: list[str], label: str, count_cols: list[str], configs: DataFrame,
+             group_cols: list[str]) -> NaiveBayesModel:
+    """Fit every configuration of a grid whose models share counts.
+
+    Counting runs once per ``count_cols`` group (for example once per bin setting);
+    ``configs`` maps those groups to configurations (its other ``group_cols``
+    columns and an ``alpha`` column), and only the small count tables are expanded
+    to every configuration.
+    """
+    class_n, counts = _counts(train, features, label, count_cols, [])
+    shared = [c for c in count_cols if c in configs.columns]
+    cfg = F.broadcast(configs)
+    return _from_counts(class_n.join(cfg, shared), counts.join(cfg, shared), list(group_cols), "alpha")
+
+
+def _counts(train: DataFrame, features: list[str], label: str, group_cols: list[str], carry: list[str]):
+    """(class sizes, (group, feature, value, class) counts): the only passes over rows."""
+    class_n = train.groupBy(*group_cols, *carry, F.col(label).alias("class")).agg(F.count(F.lit(1)).alias("n"))
+    long = _long_ints(train.select(*set(group_cols + [label] + features)), features, group_cols + [label])
     counts = long.groupBy(*group_cols, "feature", "value", F.col(label).alias("class")).agg(
         F.count(F.lit(1)).alias("count"))
+    return class_n, counts
+
+
+def _from_counts(class_n: DataFrame, counts: DataFrame, group_cols: list[str], alpha) -> NaiveBayesModel:
+    """Priors and smoothed log-likelihoods from the count tables (small tables only)."""
+    a = F.lit(float(alpha)) if isinstance(alpha, (int, float)) else F.col(alpha)
+    alpha_cols = [] if isinstance(alpha, (int, float)) else [alpha]
+    priors = class_n.select(*group_cols, "class", "n").withColumn(
+        "prior", F.col("n") / F.sum("n").over(Window.partitionBy(*group_cols)))
+    counts = counts.select(*group_cols, "feature", "value", "class", "count")
     vocab = counts.select(*group_cols, "feature", "value").distinct()
     v_size = vocab.groupBy(*group_cols, "feature").agg(F.count(F.lit(1)).alias("_v"))
-    alpha_cols = [] if isinstance(alpha, (int, float)) else [alpha]
-    per_group = train.select(*group_cols, *alpha_cols).distinct() if alpha_cols else None
+    per_group = class_n.select(*group_cols, *alpha_cols).distinct() if alpha_cols else None
     grid = vocab.join(class_n.select(*group_cols, "class", "n"), group_cols)
     grid = grid.join(v_size, [*group_cols, "feature"])
     if per_group is not None:
@@ -77,7 +105,7 @@ def fit(train: DataFrame, features: list[str], label: str, alpha, group_cols: li
     den = F.col("n") + a * F.col("_v")
     seen = cells.select(*group_cols, "feature", "value", "class", "count",
                         ln_or_neg_inf((F.col("count") + a) / den).alias("log_prob"))
-    fallback_base = v_size.join(class_n, group_cols)
+    fallback_base = v_size.join(class_n.select(*group_cols, "class", "n"), group_cols)
     if per_group is not None:
         fallback_base = fallback_base.join(per_group, group_cols)
     fallback = fallback_base.select(*group_cols, "feature", F.lit(None).cast("int").alias("value"), "class",

@@ -89,8 +89,8 @@ def sweep_models(s: Study, configs: list[dict], rows: DataFrame, group: str = "c
                  extra_groups: list[str] | None = None, fit_filter=None, score_filter=None) -> DataFrame:
     """(extra..., config_id, key, prediction) for every configuration.
 
-    Binning for every bin count is fitted in one quantile pass; rows are copied once
-    per configuration, so all models are counted in one job.
+    Binning for every bin count is fitted in one quantile pass; rows are counted
+    once per bin count, and the counts serve every smoothing value of the grid.
     """
     extra = list(extra_groups or [])
     cont = list(s.spec.continuous)
@@ -98,16 +98,18 @@ def sweep_models(s: Study, configs: list[dict], rows: DataFrame, group: str = "c
     score_filter = score_filter if score_filter is not None else F.col("split") == "test"
     bins = sorted({c["n_bins"] for c in configs})
     edges = scaling.quantile_edges(rows.where(fit_filter), cont, bins, extra, bins_col="n_bins")
-    # Every row is copied once per configuration of the (fixed, small) grid.
-    tagged = rows.select(
-        "*", F.explode(F.array(*[F.struct(F.lit(c["config_id"]).cast("long").alias("config_id"),
-                                          F.lit(c["n_bins"]).alias("n_bins"),
-                                          F.lit(float(c["alpha"])).alias("alpha")) for c in configs])).alias("_c")
-    ).select("*", "_c.*").drop("_c")
-    binned = scaling.assign_bins(tagged, edges, cont, extra + ["n_bins"])
+    # Rows are copied once per bin setting and counted once per setting; the
+    # smoothing grid only re-weighs those counts, so it expands the count tables.
+    per_bins = rows.select("*", F.explode(F.array(*[F.lit(b) for b in bins])).alias("n_bins"))
+    binned = scaling.assign_bins(per_bins, edges, cont, extra + ["n_bins"])
+    cfg = rows.sparkSession.createDataFrame(
+        [(int(c["config_id"]), int(c["n_bins"]), float(c["alpha"])) for c in configs],
+        "config_id long, n_bins int, alpha double")
     groups = extra + [group]
-    m = naive_bayes.fit(binned.where(fit_filter), list(s.spec.features), s.label, "alpha", groups)
-    return naive_bayes.predict(m, binned.where(score_filter), s.key, list(s.spec.features)), m
+    m = naive_bayes.fit_grid(binned.where(fit_filter), list(s.spec.features), s.label, extra + ["n_bins"],
+                             cfg, groups)
+    scored = binned.where(score_filter).join(F.broadcast(cfg.select("config_id", "n_bins")), "n_bins")
+    return naive_bayes.predict(m, scored, s.key, list(s.spec.features)), m
 
 
 def sweep_nb(spark: SparkSession, tables_dir: str) -> DataFrame:
