@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.mixing import mix_sources
 from tessera.llm.passages import joined_words, remove_repeated_passages
 
 
@@ -16,3 +17,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its words, the words removed because an earlier document has the passage, and a hash of the rest."""
     kept = remove_repeated_passages(table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(joined_words(F.col("kept_text")), 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its size, its source's size and target, and the words that the mix takes from it."""
+    mixed = mix_sources(table(spark, tables_dir, "documents"))
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
