@@ -2,24 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.bpe import decode_ids, encode_texts
 from tessera.llm.mixing import mix_sources
 from tessera.llm.passages import joined_words, remove_repeated_passages
+from tessera.llm.token_records import read_token_records, write_token_records
+from tessera.session import new_run_dir
+
+#: The id written after every document's ids in binary token files.
+END_ID = 1
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def tokenizer(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def text_hash(text: Column) -> Column:
+    return F.sha2(text, 256)
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its words, the words removed because an earlier document has the passage, and a hash of the rest."""
     kept = remove_repeated_passages(table(spark, tables_dir, "documents"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(joined_words(F.col("kept_text")), 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_words", "n_removed", text_hash(joined_words(F.col("kept_text"))).alias("kept_sha256"))
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its size, its source's size and target, and the words that the mix takes from it."""
     mixed = mix_sources(table(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
+
+
+def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the number of byte-level BPE tokens, and hashes of the ids and of the text they decode to."""
+    file = tokenizer("byte_bpe_50k.json")
+    encoded = encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), file).drop("text")
+    decoded = decode_ids(encoded, file)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          text_hash(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+                          text_hash(F.col("decoded")).alias("decoded_sha256"))
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all documents as binary token records and returns, as read back, each one's place, size and checksum."""
+    index = write_token_records(table(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"),
+                                new_run_dir(spark, "token_records"), END_ID)
+    return read_token_records(index).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                                            F.crc32("ids").alias("ids_crc32"))
