@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.bpe import decode_ids, encode_texts
+from tessera.llm.fingerprints import compare_neighbours
 from tessera.llm.mixing import mix_sources
 from tessera.llm.passages import joined_words, remove_repeated_passages
 from tessera.llm.token_records import read_token_records, write_token_records
@@ -58,3 +59,8 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 new_run_dir(spark, "token_records"), END_ID)
     return read_token_records(index).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                                             F.crc32("ids").alias("ids_crc32"))
+
+
+def neighbour_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its fingerprint, that of an edited form, and its likeness to that form and to the next document."""
+    return compare_neighbours(table(spark, tables_dir, "documents"))

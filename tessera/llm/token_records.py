@@ -128,6 +128,7 @@ def write_token_records(documents: DataFrame, tokenizer_file: str, folder: str,
             for piece in pieces(batches, "text"):
                 if out is None:
                     store, path = fs.FileSystem.from_uri(with_scheme(where))
+                    store.create_dir(path.rpartition("/")[0])
                     out = store.open_output_stream(path)
                 flat, counts = encoder.encode(piece.column("text"))
                 ends = np.cumsum(counts)
