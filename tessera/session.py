@@ -1,7 +1,7 @@
 """Where jobs put their durable output, and how they cut long lineages.
 
 Jobs write their tables under one output root.  The root is the Spark conf
-``tessera.output.dir`` when set, else a folder next to ``spark.checkpoint.dir``.
+``spark.tessera.output.dir`` when set, else a folder next to ``spark.checkpoint.dir``.
 On a cluster both must name a shared file system; only a local-mode session may
 fall back to a fresh temporary folder.  Every run writes into a new uniquely named
 folder, so nothing that already exists is ever overwritten or removed.
@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_CONF = "tessera.output.dir"
+OUTPUT_CONF = "spark.tessera.output.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -46,11 +46,8 @@ def output_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job``; never reused."""
-    path = f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a fresh folder for one run of ``job``; its first writer creates it."""
+    return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
