@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.llm.bpe import decode_ids, encode_texts
 from tessera.llm.fingerprints import compare_neighbours
 from tessera.llm.mixing import mix_sources
+from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.passages import joined_words, remove_repeated_passages
 from tessera.llm.token_records import read_token_records, write_token_records
 from tessera.session import new_run_dir
@@ -64,3 +65,8 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def neighbour_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its fingerprint, that of an edited form, and its likeness to that form and to the next document."""
     return compare_neighbours(table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its class of near duplicates and how many other documents are similar to it."""
+    return near_duplicates(table(spark, tables_dir, "documents"))
