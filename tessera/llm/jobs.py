@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.bpe import decode_ids, encode_texts
 from tessera.llm.fingerprints import compare_neighbours
+from tessera.llm.language import learn_languages, predict_languages
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.passages import joined_words, remove_repeated_passages
@@ -32,6 +33,11 @@ def text_hash(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
+def held_out() -> Column:
+    """A third of the documents, by id, from which nothing is learned."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its words, the words removed because an earlier document has the passage, and a hash of the rest."""
     kept = remove_repeated_passages(table(spark, tables_dir, "documents"))
@@ -70,3 +76,10 @@ def neighbour_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its class of near duplicates and how many other documents are similar to it."""
     return near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its predicted language, learned from the labels of two thirds of the documents."""
+    documents = table(spark, tables_dir, "documents")
+    network = learn_languages(documents.where(~held_out()))
+    return predict_languages(documents.select("doc_id", "text"), network).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
