@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.bpe import decode_ids, encode_texts
+from tessera.llm.embeddings import similar_embeddings
 from tessera.llm.fingerprints import compare_neighbours
 from tessera.llm.language import learn_languages, predict_languages
 from tessera.llm.mixing import mix_sources
@@ -83,3 +84,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = table(spark, tables_dir, "documents")
     network = learn_languages(documents.where(~held_out()))
     return predict_languages(documents.select("doc_id", "text"), network).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector its links to near duplicates of the same label, their component, and whether it is the one to keep."""
+    linked = similar_embeddings(table(spark, tables_dir, "embeddings"))
+    return linked.select("vec_id", "n_links", F.col("class_id").alias("component_id"), (F.col("vec_id") == F.col("class_id")).alias("kept"))

@@ -24,9 +24,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tessera.llm.components import connected_components
+from tessera.llm.grouping import candidate_groups, classes, count_links
 from tessera.llm.words import mix, pieces, rolling_hashes, split_words, word_hashes
 from tessera.session import cut_lineage, ship_package
 
@@ -36,8 +35,6 @@ TARGET_RECALL = 0.999
 SKETCH, SMALL_BUCKET, DEPTH = 128, 200, 3
 #: Sketch agreement at which a pivot absorbs a set, and at which a set is linked to a pivot.
 ABSORB, LINK = 0.85, 0.4
-#: Sets of a group that are compared in one block with those of another.
-BLOCK = 1024
 
 
 def runs_needed(similarity: float, recall: float) -> int:
@@ -92,39 +89,6 @@ def set_ids(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(data[a * 8:b * 8]) for a, b in zip(bounds.tolist(), bounds[1:].tolist())], np.uint64).view(np.int64)
 
 
-def link_to_pivots(path: np.ndarray, node: np.ndarray, sketch: np.ndarray, state: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Edges (set, pivot) of rows sorted by path; ``state`` keeps the pivots of a path that continues in the next batch."""
-    out, left = [], np.arange(len(path))
-
-    def compare(rows: np.ndarray, pivot_node: np.ndarray, pivot_sketch: np.ndarray) -> np.ndarray:
-        """Links rows to one pivot each and returns those that are not absorbed."""
-        alike = (sketch[rows] == pivot_sketch).mean(1)
-        linked = (alike >= LINK) & (node[rows] != pivot_node)
-        out.append((node[rows][linked], pivot_node[linked]))
-        return rows[alike < ABSORB]
-
-    if len(path) and path[0] == state.get("path"):
-        same = left[path == path[0]]
-        for pivot_node, pivot_sketch in state["pivots"]:
-            same = compare(same, np.full(len(same), pivot_node), pivot_sketch)
-        left = np.concatenate([same, left[path != path[0]]])
-    else:
-        state["pivots"] = []
-    if len(path) and path[-1] != path[0]:
-        state["pivots"] = []
-    while len(left):
-        # The first remaining row of every path is its next pivot.
-        first = np.ones(len(left), dtype=bool)
-        first[1:] = path[left][1:] != path[left][:-1]
-        pivots = left[first]
-        if path[pivots[-1]] == path[-1]:
-            state["pivots"].append((node[pivots[-1]], sketch[pivots[-1]]))
-        chosen = pivots[np.cumsum(first) - 1][~first]
-        left = compare(left[~first], node[chosen], sketch[chosen])
-    state["path"] = path[-1] if len(path) else state.get("path")
-    return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.int64),) * 2
-
-
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all pairwise intersections."""
     values, counts = np.unique(np.concatenate(sets), return_counts=True)
@@ -143,59 +107,31 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def exact_links(nodes: np.ndarray, copies: np.ndarray, block: np.ndarray, sets: list[np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Per set, the documents in linked sets and the smallest set of its component in this cell.
+def similar_sets(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which pairs of sets have at least that Jaccard similarity."""
+    size, common = np.array([len(s) for s in sets], np.float64), overlaps(sets).astype(np.float64)
+    return common >= similarity * (size[:, None] + size[None, :] - common) - 1e-9
 
-    A cell holds one block, or two; with two, only pairs across them count here.
-    """
-    size = np.array([len(s) for s in sets], np.float64)
-    common = overlaps(sets).astype(np.float64)
-    linked = common >= similarity * (size[:, None] + size[None, :] - common) - 1e-9
-    np.fill_diagonal(linked, False)
-    if block.min() != block.max():
-        linked &= block[:, None] != block[None, :]
-    links, label = linked @ copies, nodes.copy()
-    while True:
-        lower = np.minimum(label, np.where(linked, label[None, :], np.iinfo(np.int64).max).min(1))
-        if (lower == label).all():
-            return links, label
-        label = lower
-
-
-_SETS = "doc long, set_id long, paths array<long>, sketch binary"
-_EDGES = "a long, b long"
-
-
-def candidate_groups(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """(node, component): sets that could be similar share a component."""
-    spark = sets.sparkSession
-    open_ = sets.select("set_id", "sketch", F.explode("paths").alias("path"))
-    final = None
+
+_SETS = "id long, node long, paths array<long>, content binary"
+
+
+def chosen_paths(sets: DataFrame, similarity: float) -> DataFrame:
+    """(node, path) for every final path on which a set meets others, from sets (node, paths, content)."""
+    open_, final = sets.select("node", F.explode("paths").alias("path")), None
     for depth in range(1, DEPTH + 1):
         sizes = open_.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
-        open_ = cut_lineage(open_.select("set_id", "path").join(sizes, "path"))
-        done = open_ if depth == DEPTH else open_.where(F.col("n") <= SMALL_BUCKET)
-        final = done.select("set_id", "path") if final is None else final.unionByName(done.select("set_id", "path"))
+        open_ = cut_lineage(open_.join(sizes, "path"))
+        done = (open_ if depth == DEPTH else open_.where(F.col("n") <= SMALL_BUCKET)).select("node", "path")
+        final = done if final is None else final.unionByName(done)
         large = open_.where(F.col("n") > SMALL_BUCKET)
         if depth == DEPTH or large.isEmpty():
-            break
+            return final
         # The path itself decides which tokens it samples next, so equal paths split alike.
         chance = int((1 << 30) / (similarity * SKETCH))
         steps = F.filter(F.sequence(F.lit(1), F.lit(SKETCH)), lambda i: F.pmod(F.xxhash64("path", i), F.lit(1 << 30)) < chance)
-        open_ = (large.withColumn("step", F.explode(steps)).join(sets.select("set_id", "sketch"), "set_id")
-                 .select("set_id", F.xxhash64("path", "step", F.expr("substring(sketch, step, 1)")).alias("path")))
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state: dict = {}
-        for batch in batches:
-            if batch.num_rows:
-                sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
-                a, b = link_to_pivots(batch.column("path").to_numpy(), batch.column("set_id").to_numpy(), sketch, state)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-
-    edges = (final.join(sets.select("set_id", "sketch"), "set_id").repartition("path").sortWithinPartitions("path", "set_id")
-             .mapInArrow(link, _EDGES))
-    return connected_components(edges)
+        open_ = (large.withColumn("step", F.explode(steps)).join(sets.select("node", "content"), "node")
+                 .select("node", F.xxhash64("path", "step", F.expr("substring(content, step, 1)")).alias("path")))
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -207,21 +143,18 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     included.  Null and empty texts link with nothing.  Rows that share an id count as
     documents of their own.  Rows without an id are left out.
     """
-    spark = documents.sparkSession
-    ship_package(spark)
-    source = documents.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
-    roots = constants(1, root_paths(similarity, recall))
-    seeds = constants(2, SKETCH)
-    names = ["doc", "set_id", "paths", "sketch"]
+    ship_package(documents.sparkSession)
+    source = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    roots, seeds = constants(1, root_paths(similarity, recall)), constants(2, SKETCH)
+    names = ["id", "node", "paths", "content"]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             values, bounds = shingle_sets(piece.column("text"))
-            full = np.diff(bounds) > 0
-            ids = set_ids(values, bounds)
+            full, nodes = np.diff(bounds) > 0, set_ids(values, bounds)
             none = pa.nulls(int((~full).sum()))
             if len(none):
-                yield pa.RecordBatch.from_arrays([piece.column("doc").filter(pa.array(~full)), none.cast(pa.int64()),
+                yield pa.RecordBatch.from_arrays([piece.column("id").filter(pa.array(~full)), none.cast(pa.int64()),
                                                   none.cast(pa.list_(pa.int64())), none.cast(pa.binary())], names=names)
             if full.any():
                 starts = bounds[:-1][full]
@@ -229,61 +162,27 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                 sketch = least_hashes(values, starts, seeds, np.uint32).astype(np.uint8)
                 n = paths.shape[1]
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc").filter(pa.array(full)), pa.array(ids[full]),
+                    [piece.column("id").filter(pa.array(full)), pa.array(nodes[full]),
                      pa.ListArray.from_arrays(pa.array(np.arange(0, len(starts) * n + 1, n, dtype=np.int32)), pa.array(paths.ravel())),
                      pa.array([row.tobytes() for row in sketch], pa.binary())], names=names)
 
     described = cut_lineage(source.mapInArrow(describe, _SETS))
-    sets = cut_lineage(described.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc", "sketch", "paths")).alias("one"), F.count("*").alias("copies"))
-                       .select("set_id", "copies", "one.*"))
-    groups = candidate_groups(sets, similarity, recall)
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = (groups.join(sizes, "component").join(sets.select("set_id", "copies", "doc"), F.col("node") == F.col("set_id"))
-               .select("doc", "set_id", "copies", "component", "blocks", F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("block")))
-    wanted = source.join(members, "doc")
+    sets = cut_lineage(described.where("node is not null").groupBy("node")
+                       .agg(F.min(F.struct("id", "content", "paths")).alias("one"), F.count("*").alias("copies")).select("node", "copies", "one.*"))
+    meetings = chosen_paths(sets, similarity).join(sets.select("node", "content"), "node")
+    groups = candidate_groups(meetings, lambda rows: np.frombuffer(b"".join(rows), np.uint8).reshape(-1, SKETCH),
+                              lambda a, b: (a == b).mean(1), ABSORB, LINK)
+    wanted = source.join(groups.join(sets.select("node", "copies", "id"), "node"), "id")
+    kept = ["component", "blocks", "block", "node", "copies"]
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             values, bounds = shingle_sets(piece.column("text"))
-            same = pa.array(set_ids(values, bounds) == piece.column("set_id").to_numpy())  # ids may repeat with other texts
+            same = pa.array(set_ids(values, bounds) == piece.column("node").to_numpy())  # another text may have the same id
             data = values.tobytes()
-            column = pa.array([data[a * 8:b * 8] for a, b in zip(bounds.tolist(), bounds[1:].tolist())], pa.binary())
-            kept = [piece.column(c).filter(same) for c in ("set_id", "copies", "component", "blocks", "block")]
-            yield pa.RecordBatch.from_arrays([*kept, column.filter(same)], names=["set_id", "copies", "component", "blocks", "block", "shingles"])
-
-    shingled = wanted.mapInArrow(shingle, "set_id long, copies long, component long, blocks int, block int, shingles binary")
-    cells = shingled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set_id", "copies", "shingles")
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in cells_of(batches):
-            nodes, where = np.unique(np.array([r[0] for r in rows], np.int64), return_index=True)
-            copies, block = (np.array([rows[i][k] for i in where], np.int64) for k in (1, 2))
-            links, label = exact_links(nodes, copies, block, [np.frombuffer(rows[i][3], np.uint64) for i in where], similarity)
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(links.astype(np.int64)), pa.array(label)], names=["set_id", "links", "label"])
-
-    found = cut_lineage(cells.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high")
-                        .mapInArrow(settle, "set_id long, links long, label long"))
-    links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
-    classes = connected_components(found.select(F.col("set_id").alias("a"), F.col("label").alias("b")))
-    known = (sets.select("set_id", "copies", "doc").join(links, "set_id", "left").join(classes, F.col("set_id") == F.col("node"), "left")
-             .select("set_id", "doc", F.coalesce("component", "set_id").alias("class"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
-    smallest = known.groupBy("class").agg(F.min("doc").alias("class_id"))
-    known = known.join(smallest, "class").select("set_id", "class_id", "n_links")
-    return described.select("doc", "set_id").join(known, "set_id", "left").select(
-        F.col("doc").alias(id_col), F.coalesce("class_id", "doc").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-
-
-def cells_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Rows (set_id, copies, block, shingles) of one cell after the other, from rows sorted by cell."""
-    key, rows = None, []
-    for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("component", "low", "high", "set_id", "copies", "block", "shingles")]
-        for component, low, high, *row in zip(*columns):
-            if (component, low, high) != key:
-                if len(rows) > 1:
-                    yield rows
-                key, rows = (component, low, high), []
-            rows.append(tuple(row))
-    if len(rows) > 1:
-        yield rows
+            content = pa.array([data[a * 8:b * 8] for a, b in zip(bounds.tolist(), bounds[1:].tolist())], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(piece.column(c).filter(same) for c in kept), content.filter(same)], names=[*kept, "content"])
+
+    members = wanted.mapInArrow(shingle, "component long, blocks int, block int, node long, copies long, content binary")
+    found = count_links(members, lambda rows: similar_sets([np.frombuffer(r, np.uint64) for r in rows], similarity))
+    return classes(described, sets, found).withColumnRenamed("id", id_col)
