@@ -14,6 +14,7 @@ from tessera.llm.language import learn_languages, predict_languages
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.passages import joined_words, remove_repeated_passages
+from tessera.llm.quality import checkpointed_features, learn_quality, score_quality
 from tessera.llm.token_records import read_token_records, write_token_records
 from tessera.session import new_run_dir
 
@@ -90,3 +91,10 @@ def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vector its links to near duplicates of the same label, their component, and whether it is the one to keep."""
     linked = similar_embeddings(table(spark, tables_dir, "embeddings"))
     return linked.select("vec_id", "n_links", F.col("class_id").alias("component_id"), (F.col("vec_id") == F.col("class_id")).alias("kept"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the probability that it is of good quality, learned from the labels of two thirds of the documents."""
+    described = checkpointed_features(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    model = learn_quality(described.where(~held_out()), table(spark, tables_dir, "labels"))
+    return score_quality(described, model).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.grouping import candidate_groups, classes, count_links
+from tessera.llm.mixing import small_side
 from tessera.llm.words import mix, pieces, rolling_hashes, split_words, word_hashes
 from tessera.session import cut_lineage, ship_package
 
@@ -186,3 +187,17 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     members = wanted.mapInArrow(shingle, "component long, blocks int, block int, node long, copies long, content binary")
     found = count_links(members, lambda rows: similar_sets([np.frombuffer(r, np.uint64) for r in rows], similarity))
     return classes(described, sets, found).withColumnRenamed("id", id_col)
+
+
+def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that have the smallest id of their class; of equal rows with the same id, one.
+
+    Rows without an id stay.
+    """
+    known = cut_lineage(near_duplicates(documents, id_col, text_col))
+    dropped = known.where(F.col(id_col) != F.col("class_id")).select(id_col)
+    left = documents.join(small_side(dropped.distinct()), id_col, "left_anti")
+    shared = known.groupBy(id_col).count().where("count > 1").select(id_col)
+    if shared.isEmpty():
+        return left
+    return left.join(shared, id_col, "left_anti").unionByName(left.join(shared, id_col, "left_semi").dropDuplicates([id_col, text_col]))
