@@ -60,6 +60,36 @@ def link_to_pivots(path: np.ndarray, node: np.ndarray, content: np.ndarray, like
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
+def local_labels(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(node, label) for nodes of these edges; the label is the smallest node that they connect it to."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    one, other, label = at[:len(a)], at[len(a):], np.arange(len(nodes))
+    while True:
+        before = label.copy()
+        np.minimum.at(label, one, label[other])
+        np.minimum.at(label, other, label[one])
+        label = label[label]
+        if (label == before).all():
+            moved = label < np.arange(len(nodes))
+            return nodes[moved], nodes[label[moved]]
+
+
+def merge_labels(labels: DataFrame) -> DataFrame:
+    """(node, component) from (a: node, b: smaller node it belongs with), where a node has few labels.
+
+    Nodes with the same labels are merged first, so the graph to be walked holds the
+    labels only, not every node once for each.
+    """
+    own = cut_lineage(labels.where("a != b").groupBy("a").agg(F.sort_array(F.collect_set("b")).alias("labels")))
+    used = own.select("labels").distinct().select(F.col("labels")[0].alias("a"), F.explode("labels").alias("b"))
+    as_node = own.join(used.select(F.col("b").alias("a")).distinct(), "a", "left_semi").select("a", F.col("labels")[0].alias("b"))
+    merged = connected_components(used.unionByName(as_node))
+    known = used.select("b").distinct().join(merged, F.col("b") == F.col("node"), "left").select("b", F.coalesce("component", "b").alias("component"))
+    known = cut_lineage(known)
+    rest = own.join(known.select(F.col("b").alias("a")), "a", "left_anti").select("a", F.col("labels")[0].alias("b"))
+    return known.select(F.col("b").alias("node"), "component").unionByName(rest.join(known, "b").select(F.col("a").alias("node"), "component"))
+
+
 def candidate_groups(rows: DataFrame, read: Callable[[list[bytes]], np.ndarray], likeness: Likeness, absorb: float, link: float) -> DataFrame:
     """(node, component, blocks, block) of the nodes that are linked, from rows (path, node, content)."""
 
@@ -69,10 +99,11 @@ def candidate_groups(rows: DataFrame, read: Callable[[list[bytes]], np.ndarray],
             if batch.num_rows:
                 a, b = link_to_pivots(batch.column("path").to_numpy(), batch.column("node").to_numpy(),
                                       read(batch.column("content").to_pylist()), likeness, absorb, link, state)
+                a, b = local_labels(a, b)
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     rows = rows.select("path", "node", "content").repartition("path").sortWithinPartitions("path", "node")
-    groups = connected_components(rows.mapInArrow(edges, "a long, b long"))
+    groups = merge_labels(rows.mapInArrow(edges, "a long, b long"))
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     return groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
 
@@ -132,7 +163,7 @@ def count_links(members: DataFrame, linked: Callable[[list[bytes]], np.ndarray])
 def classes(rows: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
     """(id, class_id, n_links) per row (id, node), given nodes (node, copies, id: the smallest) and the links found."""
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = connected_components(found.select(F.col("node").alias("a"), F.col("label").alias("b")))
+    linked = merge_labels(found.select(F.col("node").alias("a"), F.col("label").alias("b")))
     known = (nodes.select("node", "copies", "id").join(links, "node", "left").join(linked, "node", "left")
              .select("node", "id", F.coalesce("component", "node").alias("class"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     smallest = known.groupBy("class").agg(F.min("id").alias("class_id"))

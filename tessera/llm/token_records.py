@@ -15,7 +15,9 @@ import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.bpe import byte_letters
 from tessera.llm.words import distinct_words, pieces, split_words
 from tessera.session import ship_package, write_table
 
-REMEMBERED_WORDS = 250_000
+#: Encoded words that a task remembers; when there are more, it starts afresh.
+REMEMBERED_WORDS = 400_000
+#: Marks that never share a token with letters before them.
+MARKS = "!#$%&*+,./:;<=>?@|"
+
 INDEX = ("doc_id long, part int, file string, offset long, length int, start_in_file long, n_tokens long")
 
 
@@ -56,7 +63,8 @@ def unframe(record: bytes) -> np.ndarray:
 class WordEncoder:
     """Encodes texts with the tokenizers library, asking it only for words not seen before.
 
-    This needs a tokenizer for which white space always ends a token and has no token of its own.
+    This needs a BPE tokenizer that lowers capitals, has no token for white space, and
+    parts letters from marks.
     """
 
     def __init__(self, definition: str):
@@ -66,22 +74,50 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, np.ndarray] = {}
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.known: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+
+    def learn(self, words: list[str]) -> None:
+        """Encodes words into ``known``.
+
+        Letters with marks after them are two token groups.  Where normalising the
+        letters only lowers them, they go straight to the library's merging.
+        """
+        known, stems, merge, whole = self.known, self.stems, self.tokenizer.model.tokenize, []
+        for word in words:
+            stem = word.rstrip(MARKS)
+            low = stem.lower()
+            ids = stems.get(low)
+            if ids is None or not stem.isascii():
+                if not stem.isalpha() or not (stem.isascii() or len(low) == len(stem) and "\u03a3" not in stem
+                                              and is_normalized("NFC", stem) and is_normalized("NFC", low)):
+                    whole.append(word)
+                    continue
+                if ids is None:
+                    letters = low if low.isascii() else low.encode().decode("latin-1").translate(self.letters)
+                    ids = stems[low] = array("I", [t.id for t in merge(letters)]).tobytes()
+            end = word[len(stem):]
+            if end:
+                if end not in known:
+                    known[end] = array("I", self.tokenizer.encode(end, add_special_tokens=False).ids).tobytes()
+                ids += known[end]
+            known[word] = ids
+        for at in range(0, len(whole), 10_000):
+            part = whole[at:at + 10_000]
+            for word, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                known[word] = array("I", encoded.ids).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each."""
         words = split_words(texts)
         codes, values = distinct_words(words)
-        values, known = values.to_pylist(), self.known
-        new = [w for w in values if w not in known]
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = values
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(encoded.ids, np.uint32).tobytes()
-        ids = [known[w] for w in values]
+        values = values.to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+            self.stems.clear()
+        self.learn([w for w in values if w not in self.known])
+        ids = [self.known[w] for w in values]
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)
         each = size[codes]

@@ -19,7 +19,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 #: Batches are handled in pieces of about this many bytes of text (one longer
 #: document still forms one piece), which bounds the memory of the arrays.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -74,7 +74,7 @@ def word_hashes(words: Words) -> np.ndarray:
     codes, values = distinct_words(words)
     if not len(codes):
         return np.zeros(0, np.uint64)
-    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, values.cast(pa.large_binary()).to_pylist()), np.uint64, len(values))
+    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)), np.uint64, len(values))
     return hashed[codes]
 
 
@@ -110,3 +110,4 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, most: int = PIECE_BYT
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()  # the worker may live on for other stages
