@@ -1,18 +1,13 @@
-"""Streaming jobs over record and intake streams.
-
-* ``dedupe_records_stream``: one row per record key.  Seen keys live in Spark's
-  state store (``dropDuplicatesWithinWatermark``); the watermark on the arrival
-  time lets a key's state expire once no copy can still arrive, so the state is
-  bounded by the re-send window, not by the history.  Rows go to a parquet file
-  sink, whose commit log makes the output exactly-once across restarts.
-* ``site_quality_stream``: the same de-duplication feeding a keyed aggregation
-  (per site and visit month) in update mode.  Each micro-batch appends the
-  updated keys with their batch id; ``read_latest_updates`` keeps the newest row
-  per key.  A replayed batch appends identical rows, so the result is unchanged.
-  Late rows (visits long before arrival) still count: grouping is by visit month,
-  not by a time window bounded by the watermark.
-* ``score_intake_stream``: a stateless projection with a fitted scorer into a
-  parquet file sink.
+"""Structured Streaming jobs that keep derived tables up to date as rows arrive.
+
+* ``dedupe_records_stream`` appends the first copy of every record to a clean table.
+  The keys seen so far are the stream's state.  No watermark removes any of them, as a
+  late row would then be lost or counted twice; so the state grows with the number of
+  distinct keys, and a long-running stream should keep it in RocksDB
+  (``spark.sql.streaming.stateStore.providerClass``).
+* ``site_quality_stream`` counts distinct records per site and visit month.  A late row
+  updates its month, whenever it comes.
+* ``score_intake_stream`` scores arriving rows with a fixed model.
 """
 
 from __future__ import annotations
@@ -23,19 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions import nan_to_null
 
-# Copies of a record may arrive this long after the first one.
-RESEND_WINDOW = "401 days"
-
-
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
-def dedupe_records_stream(records: DataFrame, key: str, arrival_col: str, output_path: str,
-                          checkpoint_path: str, resend_window: str = RESEND_WINDOW,
+def dedupe_records_stream(records: DataFrame, key: str, output_path: str, checkpoint_path: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Append one row per distinct ``key`` to a parquet table."""
-    deduped = records.withWatermark(arrival_col, resend_window).dropDuplicatesWithinWatermark([key])
+    """Append one row per distinct ``key`` to a parquet table, however late a row arrives."""
+    deduped = records.dropDuplicates([key])
     writer = (deduped.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_path).option("path", output_path))
     return _trigger(writer, available_now).start()
@@ -47,10 +37,9 @@ def visit_month(ts: Column) -> Column:
 
 
 def site_quality_stream(records: DataFrame, features: list[str], zero_coded: list[str], output_path: str,
-                        checkpoint_path: str, key: str = "record_id", arrival_col: str = "ingested_at",
-                        resend_window: str = RESEND_WINDOW, available_now: bool = True) -> StreamingQuery:
+                        checkpoint_path: str, key: str = "record_id", available_now: bool = True) -> StreamingQuery:
     """Per (dataset, visit month): distinct records, positives and missing-value counts."""
-    deduped = records.withWatermark(arrival_col, resend_window).dropDuplicatesWithinWatermark([key])
+    deduped = records.dropDuplicates([key])
     dtypes = dict(deduped.dtypes)
 
     def missing(c: str) -> Column:
@@ -64,7 +53,7 @@ def site_quality_stream(records: DataFrame, features: list[str], zero_coded: lis
         any_missing = any_missing | missing(c)
     agg = deduped.groupBy("dataset", visit_month(F.col("recorded_at")).alias("visit_month")).agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.sum((F.col("num") > 0).cast("long")).alias("n_positive"),
+        F.count_if(F.col("num") > 0).alias("n_positive"),
         F.sum(missing("chol").cast("long")).alias("n_missing_chol"),
         F.sum(missing("thal").cast("long")).alias("n_missing_thal"),
         F.sum(any_missing.cast("long")).alias("n_missing_any"))
