@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.words import pieces, rolling_hashes, split_words, text_bytes, word_hashes
+from tessera.llm.words import PIECE_BYTES, pieces, release_memory, rolling_hashes, split_words, text_bytes, word_hashes
 from tessera.session import ship_package
 
 GROUP_WORDS = 4
@@ -154,6 +154,7 @@ def repeated_ranges(batches: Iterator[pa.RecordBatch], window: int, dictionary:
         columns = [np.concatenate(c) for c in zip(*out)]
         yield pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(columns[1]), pa.array(columns[2].astype(np.int32)),
                                           pa.array(columns[3].astype(np.int32))], schema=_arrow(_RANGES))
+    release_memory()
 
 
 def cut_ranges(text: str, ranges: list[dict]) -> tuple[int, str]:
@@ -228,17 +229,15 @@ def remove_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                piece = batch.slice(at, 1000)
-                texts = [unpack.decompress(x).decode() if x else "" for x in piece.column("__packed").to_pylist()]
-                n_words = np.diff(split_words(pa.array(texts, pa.large_string())).first)
-                removed = [0] * len(texts)
-                for i, r in enumerate(piece.column("ranges").to_pylist()):
-                    if r:
-                        removed[i], texts[i] = cut_ranges(texts[i], r)
-                yield pa.RecordBatch.from_arrays([*(piece.column(f.name) for f in kept), pa.array(n_words.astype(np.int64)),
-                                                  pa.array(removed, pa.int64()), pa.array(texts, pa.string())], schema=_arrow(result))
+        for piece in pieces(batches, "__packed", PIECE_BYTES // 4):  # text shrinks to about a quarter
+            texts = [unpack.decompress(x).decode() if x else "" for x in piece.column("__packed").to_pylist()]
+            n_words = np.diff(split_words(pa.array(texts, pa.large_string())).first)
+            removed = [0] * len(texts)
+            for i, r in enumerate(piece.column("ranges").to_pylist()):
+                if r:
+                    removed[i], texts[i] = cut_ranges(texts[i], r)
+            yield pa.RecordBatch.from_arrays([*(piece.column(f.name) for f in kept), pa.array(n_words.astype(np.int64)),
+                                              pa.array(removed, pa.int64()), pa.array(texts, pa.string())], schema=_arrow(result))
 
     packed = small.mapInArrow(squeeze, squeezed)
     return (packed.join(ranges, (F.col("__doc") == F.col("doc")) & (F.col("__key") == F.col("row_key")), "left")

@@ -7,6 +7,7 @@ on the raw bytes of a whole Arrow batch at once.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -101,6 +102,14 @@ def rolling_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
         span = mix(span[:-half] * np.uint64(0xD6E8FEB86659FD93) + span[half:]) if len(span) > half else span[:0]
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system: a Python worker lives on for other tasks and stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices of about ``most`` bytes of text."""
     for batch in batches:
@@ -110,4 +119,4 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, most: int = PIECE_BYT
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
-    pa.default_memory_pool().release_unused()  # the worker may live on for other stages
+    release_memory()
