@@ -121,7 +121,8 @@ def knn_join(queries: DataFrame, candidates: DataFrame, features: list[str], k:
     """(ctx, query_id, rank, train_id, distance, train_label) for the k nearest candidates.
 
     ``queries`` and ``candidates`` both carry ``ctx_col``; a query only meets
-    candidates of its own context.  Every query gets min(k, candidates) rows.
+    candidates of its own context.  Every query gets exactly k rows; a context with
+    fewer candidates, or a missing feature value, is an error.
     """
     if not isinstance(k, int) or k < 1:
         raise ValueError("k must be a positive integer")
@@ -130,6 +131,9 @@ def knn_join(queries: DataFrame, candidates: DataFrame, features: list[str], k:
     n_q = queries.groupBy(ctx_col).count().collect()
     ship_package(queries.sparkSession)
     n_c = {r[ctx_col]: r["count"] for r in candidates.groupBy(ctx_col).count().collect()}
+    for r in n_q:
+        if n_c.get(r[ctx_col], 0) < k:
+            raise ValueError(f"k is {k}, but there are only {n_c.get(r[ctx_col], 0)} training rows")
     qb = max(1, max(math.ceil(r["count"] / QUERY_BLOCK) for r in n_q)) if n_q else 1
     tb = max(1, max(math.ceil(v / CANDIDATE_BLOCK) for v in n_c.values())) if n_c else 1
     fx = [F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)]
@@ -153,6 +157,9 @@ def knn_join(queries: DataFrame, candidates: DataFrame, features: list[str], k:
             return pd.DataFrame({n: [] for n in schema.fieldNames()})
         q_x = qs[x_cols].to_numpy(dtype=np.float64)
         c_x = cs[x_cols].to_numpy(dtype=np.float64)
+        gaps = np.isnan(q_x).any(axis=0) | np.isnan(c_x).any(axis=0)
+        if gaps.any():
+            raise ValueError(f"missing values in {', '.join(f for f, gap in zip(features, gaps) if gap)}")
         res = _block_topk(qs["id"].to_numpy(), q_x, cs["id"].to_numpy(), cs["lab"].to_numpy(), c_x, k, metric)
         qi, ci, dist, lab = res
         return pd.DataFrame({"ctx": pdf["ctx"].iloc[0], "query_id": qi, "train_id": ci,

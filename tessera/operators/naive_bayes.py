@@ -14,7 +14,8 @@ Predict: each scored row looks its values up in a per-group table of
 value -> log-likelihoods (values outside the vocabulary use the fallback row),
 sums them with the log prior per class, and the highest score wins, the lowest
 class on a tie.  The table is broadcast when its size is checked to be small;
-a larger one is joined to the long form of the scored rows instead.  A zero
+a larger one is joined to the long form of the scored rows instead.  Either way a
+missing value counts as unseen, and a feature without any training value is left out.  A zero
 probability is carried as -inf, never as NULL, so it cannot be skipped by ``sum``.
 """
 
@@ -43,8 +44,8 @@ class NaiveBayesModel:
     vocabulary: DataFrame   # group..., feature, value
 
 
-def _long_ints(df: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
-    lf = long_form(df, features, keep=keep)
+def _long_ints(df: DataFrame, features: list[str], keep: list[str], keep_missing: bool = False) -> DataFrame:
+    lf = long_form(df, features, keep=keep, keep_missing=keep_missing)
     return lf.withColumn("value", F.col("value").cast("long").cast("int"))
 
 
@@ -157,9 +158,9 @@ def _scores_by_lookup(model: NaiveBayesModel, rows: DataFrame, key: str, feature
     looked = joined.select(*g, key, "_lprior", *terms)
     per_class = []
     for j, c in enumerate(classes):
-        ll = F.col("_a0")[j]
-        for i in range(1, len(features)):
-            ll = ll + F.col(f"_a{i}")[j]
+        ll = F.lit(0.0)
+        for i in range(len(features)):
+            ll = ll + F.coalesce(F.col(f"_a{i}")[j], F.lit(0.0))
         per_class.append(F.struct(F.lit(c).alias("class"), (F.col("_lprior")[j] + ll).alias("score"),
                                   F.col("_lprior")[j].isNotNull().alias("_present")))
     out = looked.select(*g, key, F.explode(F.array(*per_class)).alias("_s")).select(*g, key, "_s.*")
@@ -168,7 +169,7 @@ def _scores_by_lookup(model: NaiveBayesModel, rows: DataFrame, key: str, feature
 
 def _scores_by_join(model: NaiveBayesModel, rows: DataFrame, key: str, features: list[str]) -> DataFrame:
     g = model.group_cols
-    long = _long_ints(rows, features, g + [key])
+    long = _long_ints(rows, features, g + [key], keep_missing=True)
     known = model.vocabulary.withColumn("_seen", F.lit(True))
     marked = long.join(known, [*g, "feature", "value"], "left").select(
         *g, key, "feature", F.when(F.col("_seen"), F.col("value")).alias("value"))

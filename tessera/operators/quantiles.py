@@ -33,8 +33,8 @@ APPROX_ACCURACY = 10000
 
 
 def long_form(df: DataFrame, columns: list[str], keep: list[str] | None = None,
-              name_col: str = "feature", value_col: str = "value") -> DataFrame:
-    """Unpivot ``columns`` into (keep..., feature, value) rows, NULL values dropped."""
+              name_col: str = "feature", value_col: str = "value", keep_missing: bool = False) -> DataFrame:
+    """Unpivot ``columns`` into (keep..., feature, value) rows; NULL values are dropped by default."""
     keep = keep or []
     stacked = df.select(
         *keep,
@@ -43,7 +43,7 @@ def long_form(df: DataFrame, columns: list[str], keep: list[str] | None = None,
                       for c in columns])
         ).alias("_kv"),
     ).select(*keep, "_kv.*")
-    return stacked.where(F.col(value_col).isNotNull())
+    return stacked if keep_missing else stacked.where(F.col(value_col).isNotNull())
 
 
 def _key(row, cols):

@@ -59,6 +59,7 @@ def study(spark: SparkSession, tables_dir: str, job: str, label: str | None = No
     """Prepared rows and their split.  ``label`` may be ``SEVERITY_LABEL``: the
     severity column itself, with a missing severity read as 0."""
     p = prepare(spark, tables_dir, job)
+    p.preparation.require_values()
     lab = label or p.spec.label
     records = p.records
     if lab == SEVERITY_LABEL:

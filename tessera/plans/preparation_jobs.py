@@ -19,7 +19,7 @@ from tessera.plans.prepare import (
     load_spec, prepare,
 )
 from tessera.session import new_run_dir
-from tessera.sources import INTAKE_SCHEMA, read_table
+from tessera.sources import INTAKE_SCHEMA, read_csv_table, read_table
 from tessera.sources.tables import RECORD_SCHEMA
 
 
@@ -44,6 +44,17 @@ def load_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.nan_to_null_all(good)
 
 
+def load_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Records from headed CSV files, with the binary target and without the site.
+
+    Rows that can't be read go, with the reason, to a quarantine table of the run.
+    """
+    rows = read_csv_table(spark, path, RECORD_SCHEMA)
+    rows.where("problem is not null").write.parquet(f"{new_run_dir(spark, 'load_csv')}/quarantine")
+    good = rows.where("problem is null").drop("problem", "dataset")
+    return good.withColumn("target", cleaning.binarize(F.col("num")))
+
+
 def prepare_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One clean, imputed, encoded, labelled feature row per record."""
     return round_doubles(prepare(spark, tables_dir).records)
@@ -201,7 +212,7 @@ def assign_bins(spark: SparkSession, tables_dir: str, n_bins: int = 5) -> DataFr
     edges = scaling.quantile_edges(d.where(F.col("split") == "train"), cont, n_bins)
     arrays = scaling.edge_arrays(edges, cont, [])
     row = arrays.collect()[0]
-    values = long_form(d, cont, keep=[p.spec.key])
+    values = long_form(d, cont, keep=[p.spec.key], keep_missing=True)
     lookup = F.create_map(*[x for c in cont for x in (F.lit(c), F.lit(row[f"{c}__edges"]))])
     out = values.select(p.spec.key, "feature", "value",
                         scaling.bin_of(F.col("value"), F.element_at(lookup, F.col("feature"))).alias("bin"))
@@ -309,7 +320,7 @@ def drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "Preparation", "load_records", "prepare_records", "binarize_target", "assemble_features",
+    "Preparation", "load_records", "load_csv", "prepare_records", "binarize_target", "assemble_features",
     "missing_profile", "class_balance", "bin_occupancy", "zero_to_null", "impute_median",
     "impute_mode", "category_dictionary", "encode_categoricals", "scaler_stats", "standardize",
     "bin_edges_uniform", "bin_edges_quantile", "assign_bins", "prepare_by_role", "split_stratified",

@@ -66,6 +66,13 @@ class Preparation:
         levels.unpersist()
         return cls(spec, medians, modes, cleaning.CategoryDictionary(dictionary))
 
+    def require_values(self) -> None:
+        """Models can't be fitted on a feature that no record has a value of."""
+        fills = {**self.medians, **self.modes}
+        empty = [f for f in self.spec.features if fills.get(f) is None]
+        if empty:
+            raise ValueError(f"no record has a value of {', '.join(empty)}")
+
     def impute(self, df: DataFrame) -> DataFrame:
         return cleaning.fill_missing(df, {**self.medians, **self.modes})
 

@@ -76,6 +76,7 @@ class IntakeScorer:
 def fit_intake_scorer(spark: SparkSession, tables_dir: str, job: str = "score_intake"):
     """Fit the cleaning state, scaler and logistic model on all labelled records."""
     p = prepare(spark, tables_dir, job)
+    p.preparation.require_values()
     spec = p.spec
     rows = p.records
     feats = list(spec.features)

@@ -9,8 +9,11 @@ parquet scan to them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions import nan_to_null
+
 
 class SchemaMismatchError(ValueError):
     """A table's stored schema does not match its declaration."""
@@ -133,14 +136,28 @@ def read_table(
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
-    """Read a headed CSV file or folder with a declared schema.
+    """Read headed CSV files into declared types, matching columns by their header name.
 
-    The schema is given, never inferred: inference reads the data twice and its
-    guesses vary with the sample.  Empty fields and ``NaN`` become missing values;
-    ``options`` pass through to the CSV reader (for example ``timestampFormat``).
+    Returns the declared columns and ``problem``: NULL for a readable row, otherwise why
+    the row can't be trusted (a value that its column's type can't hold, or a line with
+    too few or too many fields).  Empty fields and ``NaN`` become NULL.  A header without
+    a declared column, or files with different headers, are errors.  ``options`` pass
+    through to the CSV reader; ``timestampFormat`` also applies to timestamp columns.
     """
-    reader = spark.read.schema(schema).option("header", "true").option("nullValue", "") \
-        .option("nanValue", "NaN").option("mode", "PERMISSIVE")
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.csv(path)
+    options = {"header": "true", "nullValue": "", "multiLine": "true", "escape": '"', **options}
+    header = spark.read.options(**options).csv(path).columns
+    missing = [c for c in schema.fieldNames() if c not in header]
+    if missing:
+        raise SchemaMismatchError(f"{path}: the header lacks {', '.join(missing)}")
+    texts = T.StructType([T.StructField(c, T.StringType()) for c in [*header, "_line"]])
+    raw = spark.read.schema(texts).options(**options, enforceSchema="false", columnNameOfCorruptRecord="_line").csv(path)
+    values, problem = [], F.when(F.col("_line").isNotNull(), "wrong number of fields")
+    for field in schema.fields:
+        text = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.TimestampType) and "timestampFormat" in options:
+            value = F.try_to_timestamp(text, F.lit(options["timestampFormat"]))
+        else:
+            value = text.try_cast(field.dataType)
+        problem = problem.when(text.isNotNull() & value.isNull(), f"{field.name} is not {field.dataType.simpleString()}")
+        values.append((nan_to_null(value) if isinstance(field.dataType, T.DoubleType) else value).alias(field.name))
+    return raw.select(*values, problem.alias("problem"))

@@ -159,3 +159,34 @@ def test_naive_bayes_lookup_and_join_scoring_agree(spark):
         for x, y in zip(by_lookup, by_join):
             assert x[:3] == y[:3]
             assert x[3] == pytest.approx(y[3], abs=1e-12) or (math.isinf(x[3]) and x[3] == y[3])
+
+
+def test_missing_features_have_one_rule(spark):
+    # Made-up rows: feature b has no training value, and one scored row lacks a.
+    train = spark.createDataFrame([(1, 0, None, 0), (2, 1, None, 1), (3, 1, None, 1)], "k long, a int, b int, y int")
+    test = spark.createDataFrame([(9, 0, 1), (10, None, None)], "k long, a int, b int")
+    m = naive_bayes.fit(train, ["a", "b"], "y", 1.0)
+    rows = test.withColumn("_g", F.lit(0))
+    by_lookup, by_join = (sorted((r.k, r["class"], round(r.score, 9)) for r in f(m, rows, "k", ["a", "b"]).collect())
+                          for f in (naive_bayes._scores_by_lookup, naive_bayes._scores_by_join))
+    assert by_lookup == by_join and len(by_join) == 4
+    ctx = train.withColumn("ctx", F.lit(0))
+    with pytest.raises(ValueError, match="only 3 training rows"):
+        knn.knn_join(ctx, ctx, ["a"], 4, "euclidean", "k", "k", "y")
+    with pytest.raises(Exception, match="missing values in b"):
+        knn.knn_join(ctx, ctx, ["a", "b"], 1, "euclidean", "k", "k", "y").collect()
+
+
+def test_discriminants_by_hand(spark):
+    # Made-up rows: class 0 around 0 and class 1 around 4; variances 1 and 4, so pooled 2.5.
+    df = spark.createDataFrame([(0, -1.0), (0, 0.0), (0, 1.0), (1, 2.0), (1, 4.0), (1, 6.0)], "y int, x double")
+    m = linear.class_moments(df, ["x"], "y", [])
+    assert [m.means[((), c)][0] for c in (0, 1)] == [0.0, 4.0]
+    covs, params = linear.lda_params(m, 0.0)
+    assert covs[()][0, 0] == pytest.approx(2.5)
+    assert params[()]["w_1_0"] == pytest.approx(1.6) and params[()]["b_1"] == pytest.approx(-3.2 + math.log(0.5))
+    covs, params = linear.qda_params(m, 0.0)
+    assert covs[((), 1)][0][0, 0] == pytest.approx(4.0) and covs[((), 1)][1] == pytest.approx(math.log(4))
+    point = linear.attach_params(spark.createDataFrame([(2.0,)], "x double"), params, [])
+    scores = point.select(*[s for _, s in linear.qda_scores(["x"], [0, 1])]).collect()[0]
+    assert scores[0] == pytest.approx(-2 + math.log(0.5)) and scores[1] == pytest.approx(-0.5 - math.log(2) + math.log(0.5))

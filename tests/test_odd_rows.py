@@ -41,14 +41,32 @@ def test_declared_schema_is_enforced(spark, odd):
 
 
 def test_csv_round_trip(spark, data_dir, tmp_path):
+    from tessera.operators.cleaning import nan_to_null_all
     from tessera.sources import RECORD_SCHEMA, read_csv_table
 
     src = read_table(spark, os.path.join(data_dir, "sf0.001"), "heart_records")
     fmt = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
     target = str(tmp_path / "records_csv")
     # The writer trims spaces by default; the stored values keep theirs.
-    src.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false") \
+    src.write.option("header", "true").option("escape", '"').option("ignoreLeadingWhiteSpace", "false") \
         .option("ignoreTrailingWhiteSpace", "false").options(**fmt).csv(target)
     back = read_csv_table(spark, target, RECORD_SCHEMA, **fmt)
+    assert back.where("problem is not null").count() == 0
+    back, src = back.drop("problem"), nan_to_null_all(src)
     assert back.schema == src.schema
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_csv_columns_follow_the_header_and_bad_rows_are_told(spark, tmp_path):
+    # Made-up rows: swapped columns, a word in a number column, a short line, NaN and an empty field.
+    from pyspark.sql import types as T
+
+    from tessera.sources import read_csv_table
+
+    (tmp_path / "a.csv").write_text('chol,age,note\n200,55,"a ""b"", c\nd"\nhigh,60,x\n210\nNaN,61,\n')
+    rows = read_csv_table(spark, str(tmp_path), T.StructType.fromDDL("age double, chol double, note string"))
+    got = {(r.age, r.chol, r.note) for r in rows.where("problem is null").collect()}
+    assert got == {(55.0, 200.0, 'a "b", c\nd'), (61.0, None, None)}
+    assert {r.problem for r in rows.where("problem is not null").collect()} == {"chol is not double", "wrong number of fields"}
+    with pytest.raises(SchemaMismatchError):
+        read_csv_table(spark, str(tmp_path), T.StructType.fromDDL("thalch double"))
