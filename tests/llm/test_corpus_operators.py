@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from tessera.llm.bpe import BytePairCodec, decode_ids, encode_texts
 from tessera.llm.components import connected_components
 from tessera.llm.embeddings import similar_embeddings
@@ -152,6 +153,12 @@ def test_languages_are_told_apart(spark, documents, empty):
     assert learn_languages(empty) is None and predict_languages(empty, None).count() == 0
 
 
+def test_texts_without_any_language_label_are_kept(spark):
+    rows = [(1, "a river of stone"), (2, "été"), (3, None), (4, ""), (5, "12 + 3!")]
+    unlabelled = spark.createDataFrame([(i, t, None, "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(r.doc_id for r in known_language(spark, unlabelled, "").collect()) == [1, 2]
+
+
 def test_near_duplicates_match_brute_force(documents, empty):
     rows = [(r.doc_id, WORDS.findall(r.text or "")) for r in documents.where("doc_id is not null").collect()]
     sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for _, w in rows]
