@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.bpe import encode_texts
 from tessera.llm.jobs import table, tokenizer
-from tessera.llm.language import has_letter, learn_languages, predict_languages
+from tessera.llm.language import UNDETERMINED, has_letter, learn_languages, predict_languages
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import without_near_duplicates
 from tessera.llm.passages import remove_repeated_passages
@@ -21,8 +21,13 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops texts in which no language can be told: null ones and those without a letter."""
-    return predict_languages(docs, learn_languages(docs)).where(has_letter(F.col("text"))).select(*COLUMNS)
+    """Drops texts in which no language can be told: null ones and those without a letter.
+
+    A missing ``lang`` is predicted; it stays null if no text has a label to learn from.
+    """
+    predicted = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
+    return (predict_languages(docs, learn_languages(docs)).where(has_letter(F.col("text")))
+            .withColumn("lang", F.coalesce("lang", predicted)).select(*COLUMNS))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -159,6 +159,15 @@ def test_texts_without_any_language_label_are_kept(spark):
     assert sorted(r.doc_id for r in known_language(spark, unlabelled, "").collect()) == [1, 2]
 
 
+def test_missing_language_labels_are_predicted(spark):
+    rng = random.Random(8)
+    # Two made-up languages; every fifth text has lost its label, and one has a label that its words do not suggest.
+    words = {"aa": ["kala", "mina", "sola"], "bb": ["thurg", "wrex", "gry"]}
+    rows = [(i, prose(rng, 30, words[lang]), None if i % 5 == 0 else lang, "s", 1) for i, lang in enumerate(["aa", "bb"] * 100)]
+    docs = spark.createDataFrame([*rows, (200, prose(rng, 30, words["aa"]), "bb", "s", 1)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id: r.lang for r in known_language(spark, docs, "").collect()} == {i: "aa" if i % 2 == 0 else "bb" for i in range(200)} | {200: "bb"}
+
+
 def test_near_duplicates_match_brute_force(documents, empty):
     rows = [(r.doc_id, WORDS.findall(r.text or "")) for r in documents.where("doc_id is not null").collect()]
     sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for _, w in rows]
