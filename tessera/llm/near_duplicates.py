@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.grouping import candidate_groups, classes, count_links
 from tessera.llm.mixing import small_side
+from tessera.llm.passages import row_key
 from tessera.llm.words import mix, pieces, rolling_hashes, split_words, word_hashes
 from tessera.session import cut_lineage, ship_package
 
@@ -114,7 +115,7 @@ def similar_sets(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     return common >= similarity * (size[:, None] + size[None, :] - common) - 1e-9
 
 
-_SETS = "id long, node long, paths array<long>, content binary"
+_SETS = "id long, key long, node long, paths array<long>, content binary"
 
 
 def chosen_paths(sets: DataFrame, similarity: float) -> DataFrame:
@@ -144,10 +145,17 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     included.  Null and empty texts link with nothing.  Rows that share an id count as
     documents of their own.  Rows without an id are left out.
     """
+    found = document_classes(documents, id_col, text_col, similarity, recall)
+    return found.select(F.col("id.id").alias(id_col), F.col("class_id.id").alias("class_id"), "n_links")
+
+
+def document_classes(documents: DataFrame, id_col: str, text_col: str, similarity: float = SIMILARITY, recall: float = TARGET_RECALL) -> DataFrame:
+    """``near_duplicates`` with a struct (id, key) for each id, where key tells apart texts that share an id."""
     ship_package(documents.sparkSession)
-    source = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    source = documents.select(F.col(id_col).cast("long").alias("id"), row_key(F.col(text_col)).alias("key"),
+                              F.col(text_col).alias("text")).where("id is not null")
     roots, seeds = constants(1, root_paths(similarity, recall)), constants(2, SKETCH)
-    names = ["id", "node", "paths", "content"]
+    names = ["id", "key", "node", "paths", "content"]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
@@ -155,7 +163,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             full, nodes = np.diff(bounds) > 0, set_ids(values, bounds)
             none = pa.nulls(int((~full).sum()))
             if len(none):
-                yield pa.RecordBatch.from_arrays([piece.column("id").filter(pa.array(~full)), none.cast(pa.int64()),
+                yield pa.RecordBatch.from_arrays([*(piece.column(c).filter(pa.array(~full)) for c in ("id", "key")), none.cast(pa.int64()),
                                                   none.cast(pa.list_(pa.int64())), none.cast(pa.binary())], names=names)
             if full.any():
                 starts = bounds[:-1][full]
@@ -163,17 +171,17 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                 sketch = least_hashes(values, starts, seeds, np.uint32).astype(np.uint8)
                 n = paths.shape[1]
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("id").filter(pa.array(full)), pa.array(nodes[full]),
+                    [*(piece.column(c).filter(pa.array(full)) for c in ("id", "key")), pa.array(nodes[full]),
                      pa.ListArray.from_arrays(pa.array(np.arange(0, len(starts) * n + 1, n, dtype=np.int32)), pa.array(paths.ravel())),
                      pa.array([row.tobytes() for row in sketch], pa.binary())], names=names)
 
     described = cut_lineage(source.mapInArrow(describe, _SETS))
     sets = cut_lineage(described.where("node is not null").groupBy("node")
-                       .agg(F.min(F.struct("id", "content", "paths")).alias("one"), F.count("*").alias("copies")).select("node", "copies", "one.*"))
+                       .agg(F.min(F.struct("id", "key", "content", "paths")).alias("one"), F.count("*").alias("copies")).select("node", "copies", "one.*"))
     meetings = chosen_paths(sets, similarity).join(sets.select("node", "content"), "node")
     groups = candidate_groups(meetings, lambda rows: np.frombuffer(b"".join(rows), np.uint8).reshape(-1, SKETCH),
                               lambda a, b: (a == b).mean(1), ABSORB, LINK)
-    wanted = source.join(groups.join(sets.select("node", "copies", "id"), "node"), "id")
+    wanted = source.drop("key").join(groups.join(sets.select("node", "copies", "id"), "node"), "id")
     kept = ["component", "blocks", "block", "node", "copies"]
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,18 +194,20 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     members = wanted.mapInArrow(shingle, "component long, blocks int, block int, node long, copies long, content binary")
     found = count_links(members, lambda rows: similar_sets([np.frombuffer(r, np.uint64) for r in rows], similarity))
-    return classes(described, sets, found).withColumnRenamed("id", id_col)
+    document = F.struct("id", "key").alias("id")
+    return classes(described.select(document, "node"), sets.select("node", "copies", document), found)
 
 
 def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that have the smallest id of their class; of equal rows with the same id, one.
+    """The first document of every class; of equal rows with the same id, one.
 
+    The first is the one with the smallest id, or one of those if several texts share it.
     Rows without an id stay.
     """
-    known = cut_lineage(near_duplicates(documents, id_col, text_col))
-    dropped = known.where(F.col(id_col) != F.col("class_id")).select(id_col)
-    left = documents.join(small_side(dropped.distinct()), id_col, "left_anti")
-    shared = known.groupBy(id_col).count().where("count > 1").select(id_col)
+    known = cut_lineage(document_classes(documents, id_col, text_col))
+    dropped = known.where("id != class_id").select(F.col("id.id").alias(id_col), F.col("id.key").alias("__key"))
+    left = documents.withColumn("__key", row_key(F.col(text_col))).join(small_side(dropped.distinct()), [id_col, "__key"], "left_anti").select(*documents.columns)
+    shared = known.groupBy(F.col("id.id").alias(id_col)).count().where("count > 1").select(id_col)
     if shared.isEmpty():
         return left
     return left.join(shared, id_col, "left_anti").unionByName(left.join(shared, id_col, "left_semi").dropDuplicates([id_col, text_col]))

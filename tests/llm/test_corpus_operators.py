@@ -181,6 +181,15 @@ def test_near_duplicates_match_brute_force(documents, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_documents_that_share_an_id_are_judged_by_their_texts(spark):
+    rng = random.Random(9)
+    base, other, unique = prose(rng, 100), prose(rng, 100), prose(rng, 100)
+    rows = [(1, base), (2, base + " end"), (2, unique), (3, other), (3, other + " end"), (4, None), (4, "")]
+    kept = [tuple(r) for r in without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(kept) == 5 and {(1, base), (2, unique), (4, None), (4, "")} < set(kept)
+    assert sum(i == 3 for i, _ in kept) == 1
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(60)] + [(500, i) for i in range(501, 600)] + [(7, 7)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
