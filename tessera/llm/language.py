@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.words import pieces, text_bytes
-from tessera.session import ship_package
+from tessera.session import cut_lineage, ship_package
 
 WINDOW, WIDTHS, FILTERS = 256, (2, 3, 4), 8
 
-#: Bound of the training sample: windows drawn for each language, and languages learned (the most frequent).
-WINDOWS_PER_LANGUAGE, LANGUAGES = 1500, 200
+#: Windows drawn for each language to train on, and for all together; if there are many
+#: languages they share the total, but each has one window at least.
+WINDOWS_PER_LANGUAGE, ALL_WINDOWS = 1500, 300_000
+#: Probabilities held at a time while texts are scored, which bounds memory with many languages.
+CELLS = 1 << 20
 EPOCHS, BATCH, RATE = 12, 64, 0.02
 
 UNDETERMINED = "und"
@@ -111,36 +114,46 @@ class Reader:
             out.append(np.concatenate([values[:, :, :FILTERS].max(1), values[:, :-1, FILTERS:2 * FILTERS].max(1), values[:, :-2, 2 * FILTERS:].max(1)], 1))
         return np.concatenate(out)
 
-    def probabilities(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Per text, the probability of each language; 0 for an empty text."""
+    def likeliest(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, the place of the most probable language and its probability; 0 for an empty text."""
         sizes = np.diff(bounds)
         n_windows = -(-sizes // WINDOW)
-        first = np.cumsum(n_windows) - n_windows
-        result = np.zeros((len(sizes), len(self.network.languages)))
+        ends = np.cumsum(n_windows)
+        first = ends - n_windows
+        best, score = np.zeros(len(sizes), np.int64), np.zeros(len(sizes))
         if not len(data):
-            return result
+            return best, score
         windows = np.zeros(n_windows.sum() * WINDOW, np.uint8)
         windows[np.arange(len(data)) + np.repeat(first * WINDOW - bounds[:-1], sizes)] = data
-        shares = softmax(np.maximum(self.features(windows.reshape(-1, WINDOW)) + self.network.bias, 0) @ self.network.dense + self.network.dense_bias)
+        active = np.maximum(self.features(windows.reshape(-1, WINDOW)) + self.network.bias, 0)
         owner = np.repeat(np.arange(len(sizes)), n_windows)
         filled = np.minimum(sizes[owner] - (np.arange(len(owner)) - first[owner]) * WINDOW, WINDOW)
-        np.add.at(result, owner, shares * filled[:, None])
-        return result / np.maximum(sizes, 1)[:, None]
+        step = max(1, CELLS // len(self.network.languages))
+        for a in range(0, len(sizes), step):
+            b = min(a + step, len(sizes))
+            total = np.zeros((b - a, len(self.network.languages)))
+            for low in range(first[a], ends[b - 1], step):
+                part = slice(low, min(low + step, ends[b - 1]))
+                shares = softmax(active[part] @ self.network.dense + self.network.dense_bias)
+                np.add.at(total, owner[part] - a, shares * filled[part, None])
+            total /= np.maximum(sizes[a:b], 1)[:, None]
+            best[a:b], score[a:b] = total.argmax(1), total.max(1)
+        return best, score
 
 
 def training_windows(documents: DataFrame, text_col: str, label_col: str, key: Column) -> tuple[list[bytes], list[str]]:
-    """About WINDOWS_PER_LANGUAGE pieces of text per language, from random places of random texts."""
+    """Pieces of text from random places of random texts, about as many for every language."""
     labelled = documents.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull() & has_letter(F.col(text_col)))
-    counts = labelled.groupBy(label_col).count().orderBy(F.desc("count"), label_col).limit(LANGUAGES).collect()
     draw = F.pmod(F.xxhash64(key, F.lit("draw")), F.lit(1 << 40)) / float(1 << 40)
-    share = F.lit(0.0)
-    for label, n in counts:
-        share = F.when(F.col(label_col) == label, WINDOWS_PER_LANGUAGE / n).otherwise(share)
+    languages = cut_lineage(labelled.groupBy(label_col).agg(F.count("*").alias("__n"), F.min(draw).alias("__least")))
+    n_languages = languages.count()
+    each = min(WINDOWS_PER_LANGUAGE, ALL_WINDOWS / max(n_languages, 1))
+    drawn = (draw < each / F.col("__n")) | (draw == F.col("__least"))
     # Pieces of different lengths, so that short texts are learned as well.
     size = F.pmod(F.xxhash64(key, F.lit("size")), F.lit(WINDOW)) + 20
     start = F.pmod(F.xxhash64(key, F.lit("start")), F.greatest(F.length(text_col) - size, F.lit(0)) + 1) + 1
-    rows = labelled.where(draw < share).select(F.col(text_col).substr(start.cast("int"), size.cast("int")), label_col)
-    rows = sorted(rows.limit(2 * WINDOWS_PER_LANGUAGE * LANGUAGES).collect())
+    rows = labelled.join(F.broadcast(languages), label_col).where(drawn).select(F.col(text_col).substr(start.cast("int"), size.cast("int")), label_col)
+    rows = sorted(rows.limit(2 * ALL_WINDOWS + n_languages).collect())
     return [r[0].encode() for r in rows], [r[1] for r in rows]
 
 
@@ -170,10 +183,9 @@ def predict_languages(documents: DataFrame, network: Network | None, text_col: s
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(network)
         for piece in pieces(batches, text_col):
-            shares = reader.probabilities(*text_bytes(piece.column(text_col)))
-            best = shares.argmax(1)
+            best, score = reader.likeliest(*text_bytes(piece.column(text_col)))
             yield pa.RecordBatch.from_arrays(
-                [*map(piece.column, names), pa.array([network.languages[i] for i in best]), pa.array(np.minimum(shares.max(1), 1.0))],
+                [*map(piece.column, names), pa.array([network.languages[i] for i in best]), pa.array(np.minimum(score, 1.0))],
                 names=[*names, "lang_pred", "score"])
 
     schema = T.StructType([*kept, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])

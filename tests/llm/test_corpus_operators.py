@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
+from tessera.llm import language
 from tessera.llm.bpe import BytePairCodec, decode_ids, encode_texts
 from tessera.llm.components import connected_components
 from tessera.llm.embeddings import similar_embeddings
@@ -24,6 +25,7 @@ from tessera.llm.passages import remove_repeated_passages
 from tessera.llm.quality import checkpointed_features, learn_quality, score_quality
 from tessera.llm.token_records import frame, read_token_records, unframe, write_token_records
 from tessera.llm.url_lists import judge_captures
+from tessera.llm.words import text_bytes
 from tessera.session import new_run_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words int, features int"
@@ -168,6 +170,24 @@ def test_missing_language_labels_are_predicted(spark):
     assert {r.doc_id: r.lang for r in known_language(spark, docs, "").collect()} == {i: "aa" if i % 2 == 0 else "bb" for i in range(200)} | {200: "bb"}
 
 
+def test_every_language_is_learned_however_many_there_are(spark, monkeypatch):
+    rng = random.Random(10)
+    # Made-up languages, each with a word of its own.
+    names = [f"l{i:03}" for i in range(210)]
+    rows = [(i, prose(rng, 90, [name]), name) for i, name in enumerate(names * 4)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    network = learn_languages(labelled)
+    assert network.languages == names
+    texts = text_bytes(pa.array([None, *(r[1] for r in rows[:30]), ""]))
+    best, score = language.Reader(network).likeliest(*texts)
+    monkeypatch.setattr(language, "CELLS", 3 * len(names))  # few texts and windows at a time
+    again, same = language.Reader(network).likeliest(*texts)
+    assert best.tolist() == again.tolist() and np.allclose(score, same) and score[0] == score[-1] == 0 < score[1:-1].min()
+    monkeypatch.setattr(language, "ALL_WINDOWS", 100)
+    texts, labels = language.training_windows(labelled, "text", "lang", F.col("doc_id"))
+    assert set(labels) == set(names) and len(texts) < 500
+
+
 def test_near_duplicates_match_brute_force(documents, empty):
     rows = [(r.doc_id, WORDS.findall(r.text or "")) for r in documents.where("doc_id is not null").collect()]
     sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for _, w in rows]
