@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.bpe import decode_ids, encode_texts
+from tessera.llm.centroids import cluster_vectors, with_inertia
 from tessera.llm.embeddings import similar_embeddings
 from tessera.llm.fingerprints import compare_neighbours
 from tessera.llm.language import learn_languages, predict_languages
@@ -98,3 +100,11 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     described = checkpointed_features(table(spark, tables_dir, "documents").select("doc_id", "text"))
     model = learn_quality(described.where(~held_out()), table(spark, tables_dir, "labels"))
     return score_quality(described, model).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector its cluster of 40, its squared distance in whole numbers, and the sums and centroid behind them."""
+    clustered, centroids = cluster_vectors(table(spark, tables_dir, "embeddings"))
+    hashes = [F.lit(hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for c in centroids.tolist()]
+    return with_inertia(clustered).select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                                          (F.array(*hashes)[F.col("cluster")] if hashes else F.lit("")).alias("centroid_sha256"))
