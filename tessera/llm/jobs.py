@@ -15,6 +15,7 @@ from tessera.llm.fingerprints import compare_neighbours
 from tessera.llm.language import learn_languages, predict_languages
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm.page_text import main_text
 from tessera.llm.passages import joined_words, remove_repeated_passages
 from tessera.llm.quality import checkpointed_features, learn_quality, score_quality
 from tessera.llm.token_records import read_token_records, write_token_records
@@ -108,3 +109,9 @@ def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     hashes = [F.lit(hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for c in centroids.tolist()]
     return with_inertia(clustered).select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
                                           (F.array(*hashes)[F.col("cluster")] if hashes else F.lit("")).alias("centroid_sha256"))
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page the text of its article, and the number of lines outside it that the page at the nearest URL has, too."""
+    texts = main_text(table(spark, tables_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_shared")
