@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.bpe import decode_ids, encode_texts
 from tessera.llm.centroids import cluster_vectors, with_inertia
+from tessera.llm.collocations import collocations
 from tessera.llm.embeddings import similar_embeddings
 from tessera.llm.fingerprints import compare_neighbours
 from tessera.llm.language import learn_languages, predict_languages
@@ -115,3 +116,8 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page the text of its article, and the number of lines outside it that the page at the nearest URL has, too."""
     texts = main_text(table(spark, tables_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_shared")
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language the 2,000 phrases whose words occur together the most, with the counts behind their scores."""
+    return collocations(table(spark, tables_dir, "documents"))
