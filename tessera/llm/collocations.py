@@ -179,13 +179,14 @@ def _record(schema: pa.Schema, size: int, **columns: object) -> pa.RecordBatch:
 
 _WORDS = pa.schema([("shard", pa.int64()), ("stream", pa.binary()), ("lang", pa.string()), ("word", pa.string()),
                     ("number", pa.int32()), ("n", pa.int64())])
-_PAIRS = pa.schema([("shard", pa.int64()), ("stream", pa.binary()), ("ids", pa.list_(pa.int64())), ("first", pa.int64()),
-                    ("second", pa.int64()), ("n", pa.int64())])
+_PAIRS = pa.schema([("shard", pa.int64()), ("first", pa.int64()), ("second", pa.int64()), ("n", pa.int64())])
+#: Words of a shard are numbered below this, so that shard and number make one id.
+_NUMBERS = 1 << 30
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per shard its text as numbers of words, and a row with the count of each of its words."""
-    task = TaskContext.get().partitionId() << 32
+    task = TaskContext.get().partitionId() << 13
     for k, (data, bounds, langs) in enumerate(_shards(batches)):
         codes, values, text, begins = split_pieces(data, bounds)
         lang = langs.dictionary_encode()
@@ -198,46 +199,52 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                           word=values.take(pa.array(of_word[part])), number=np.arange(at, at + len(keys[part])) + 1, n=n[part])
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per shard its text as frequent words, and a row with the count of each pair of them."""
+def _frequent_words(row: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's text with its frequent words numbered in the order of their ids (0 for others), and the ids."""
+    stream = np.frombuffer(row["stream"].as_buffer(), np.int32)
+    numbers, ids = _values(row["numbers"]), _values(row["ids"])
+    order = np.argsort(ids)
+    rank = np.zeros(int(stream.max(initial=0)) + 1, np.int64)
+    rank[numbers[order]] = np.arange(len(ids)) + 1
+    return _single_breaks(rank[stream]), ids[order]
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
     for batch in batches:
         for i in range(batch.num_rows):
-            shard, stream = batch.column("shard")[i].as_py(), np.frombuffer(batch.column("stream")[i].as_buffer(), np.int32)
-            numbers, ids = (_values(batch.column(name)[i]) for name in ("numbers", "ids"))
-            order = np.argsort(ids)
-            rank = np.zeros(int(stream.max(initial=0)) + 1, np.int32)
-            rank[numbers[order]] = np.arange(len(ids), dtype=np.int32) + 1
-            ids, words = ids[order], _single_breaks(rank[stream])
-            index = WordIndex(words, 2)
-            second, first, spans = index.extend(index.words(), left=True)
-            yield _record(_PAIRS, 1, shard=shard, stream=words.tobytes(), ids=pa.array([ids], pa.list_(pa.int64())))
-            for at in range(0, len(first), 200_000):
-                part = slice(at, at + 200_000)
-                yield _record(_PAIRS, len(first[part]), shard=shard, first=ids[first[part] - 1], second=ids[second[part]], n=spans.count[part])
+            yield {name: batch.column(name)[i] for name in batch.schema.names}
     release_memory()
 
 
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per shard a row with the count of each pair of frequent words."""
+    for row in _rows(batches):
+        words, ids = _frequent_words(row)
+        index = WordIndex(words, 2)
+        second, first, spans = index.extend(index.words(), left=True)
+        for at in range(0, len(first), 200_000):
+            part = slice(at, at + 200_000)
+            yield _record(_PAIRS, len(first[part]), shard=row["shard"].as_py(), first=ids[first[part] - 1], second=ids[second[part]], n=spans.count[part])
+
+
 def count_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per shard a row with the count of each phrase of three and four words whose pairs are all frequent."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            words = np.frombuffer(batch.column("stream")[i].as_buffer(), np.int32).astype(np.int64)
-            ids, first, second = (_values(batch.column(name)[i]) for name in ("ids", "first", "second"))
-            frequent = np.searchsorted(ids, first) + 1 << 32 | np.searchsorted(ids, second) + 1
-            joined = np.isin(words[:-1] << 32 | words[1:], frequent)
-            used = np.append(False, joined) | np.append(joined, False)
-            words = _single_breaks(with_breaks(np.where(used, words, 0), np.append(True, ~joined)[:len(words)]))
-            index = WordIndex(words)
-            second, first, pairs = index.extend(index.words(), left=True)
-            of, before, triples = index.extend(pairs, left=True)
-            phrase = np.column_stack([before, first[of], second[of] + 1])
-            of, after, fours = index.extend(triples, left=False)
-            for words, counted in ((phrase, triples), (np.column_stack([phrase[of], after]), fours)):
-                for at in range(0, len(words), 200_000):
-                    part = ids[words[at:at + 200_000] - 1]
-                    yield pa.RecordBatch.from_arrays([pa.FixedSizeListArray.from_arrays(pa.array(part.ravel()), part.shape[1]).cast(pa.list_(pa.int64())),
-                                                      pa.array(counted.count[at:at + 200_000])], names=["ids", "n"])
-    release_memory()
+    for row in _rows(batches):
+        words, ids = _frequent_words(row)
+        frequent = np.searchsorted(ids, _values(row["first"])) + 1 << 32 | np.searchsorted(ids, _values(row["second"])) + 1
+        joined = np.isin(words[:-1] << 32 | words[1:], frequent)
+        used = np.append(False, joined) | np.append(joined, False)
+        words = _single_breaks(with_breaks(np.where(used, words, 0), np.append(True, ~joined)[:len(words)]))
+        index = WordIndex(words)
+        second, first, pairs = index.extend(index.words(), left=True)
+        of, before, triples = index.extend(pairs, left=True)
+        phrase = np.column_stack([before, first[of], second[of] + 1])
+        of, after, fours = index.extend(triples, left=False)
+        for words, counted in ((phrase, triples), (np.column_stack([phrase[of], after]), fours)):
+            for at in range(0, len(words), 200_000):
+                part = ids[words[at:at + 200_000] - 1]
+                yield pa.RecordBatch.from_arrays([pa.FixedSizeListArray.from_arrays(pa.array(part.ravel()), part.shape[1]).cast(pa.list_(pa.int64())),
+                                                  pa.array(counted.count[at:at + 200_000])], names=["ids", "n"])
 
 
 def _values(cell: pa.Scalar) -> np.ndarray:
@@ -249,11 +256,11 @@ def _single_breaks(words: np.ndarray) -> np.ndarray:
     return words[(words != 0) | np.append(True, words[:-1] != 0)[:len(words)]]
 
 
-def frequent_phrases(documents: DataFrame, least: int = 30, text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
-    """Exact counts of all words, and of phrases of up to four words with ``least`` occurrences.
+def frequent_phrases(documents: DataFrame, least: int = 30, text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Exact counts of all phrases of up to four words that have ``least`` occurrences.
 
-    Returns the words (``lang``, ``word``, ``f`` and, if frequent, their number ``id``) and the
-    phrases (``ids``, the numbers of their words, and ``f``).
+    Returns the languages (``lang`` and ``n``, all their words), the frequent words (``id``,
+    ``lang``, ``word``) and the phrases (``ids``, the ids of their words, and ``f``).
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -264,22 +271,28 @@ def frequent_phrases(documents: DataFrame, least: int = 30, text_col: str = "tex
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = documents.select(F.col(text_col).alias("text"), F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"))
-    counted = stored(texts.mapInArrow(count_words, "shard long, stream binary, lang string, word string, number int, n long"), "words")
-    words = counted.where("word is not null").groupBy("lang", "word").agg(F.sum("n").alias("f"))
-    words = stored(words.withColumn("id", F.when(F.col("f") >= least, F.monotonically_increasing_id())), "word_counts")
-    # Each shard is told the numbers of its frequent words.
-    known = (counted.where("word is not null").select("shard", "lang", "word", "number").join(words.where("id is not null"), ["lang", "word"])
-             .groupBy("shard").agg(F.collect_list("number").alias("numbers"), F.collect_list("id").alias("ids")))
+    counted = stored(texts.mapInArrow(count_words, "shard long, stream binary, lang string, word string, number int, n long"), "shards")
+    found = counted.where("word is not null")
+    sizes = found.groupBy("lang").agg(F.sum("n").alias("n"))
+    # One shuffle both sums a word's counts and keeps its shards, at most one row for each;
+    # where it was found first is its id.
+    alike = Window.partitionBy("lang", "word")
+    own = F.col("shard") * _NUMBERS + F.col("number")
+    words = stored(found.select("shard", "number", "lang", "word", own.alias("own"), F.min(own).over(alike).alias("id"), F.sum("n").over(alike).alias("f"))
+                   .where(F.col("f") >= least), "words")
+    known = words.groupBy("shard").agg(F.collect_list("number").alias("numbers"), F.collect_list("id").alias("ids"))
     streams = counted.where("stream is not null").select("shard", "stream").join(known, "shard")
-    pairs = stored(streams.mapInArrow(count_pairs, "shard long, stream binary, ids array<long>, first long, second long, n long"), "pairs")
-    frequent = stored(pairs.where("first is not null").groupBy("first", "second").agg(F.sum("n").alias("f")).where(F.col("f") >= least), "pair_counts")
-    known = (pairs.where("first is not null").select("shard", "first", "second").join(frequent, ["first", "second"])
-             .groupBy("shard").agg(F.collect_list("first").alias("first"), F.collect_list("second").alias("second")))
-    streams = pairs.where("stream is not null").select("shard", "stream", "ids").join(known, "shard")
-    longer = streams.mapInArrow(count_long, "ids array<long>, n long").groupBy("ids").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
-    phrases = (words.where("id is not null").select(F.array("id").alias("ids"), "f")
-               .unionByName(frequent.select(F.array("first", "second").alias("ids"), "f")).unionByName(longer))
-    return words, stored(phrases, "phrases")
+    alike = Window.partitionBy("first", "second")
+    pairs = stored(streams.mapInArrow(count_pairs, "shard long, first long, second long, n long")
+                   .select("shard", "first", "second", F.min("shard").over(alike).alias("lead"), F.sum("n").over(alike).alias("f"))
+                   .where(F.col("f") >= least), "pairs")
+    known = pairs.groupBy("shard").agg(F.collect_list("first").alias("first"), F.collect_list("second").alias("second"))
+    longer = (streams.join(known, "shard").mapInArrow(count_long, "ids array<long>, n long")
+              .groupBy("ids").agg(F.sum("n").alias("f")).where(F.col("f") >= least))
+    words = words.where("own = id")
+    phrases = (words.select(F.array("id").alias("ids"), "f")
+               .unionByName(pairs.where("shard = lead").select(F.array("first", "second").alias("ids"), "f")).unionByName(longer))
+    return sizes, words.select("id", "lang", "word"), stored(phrases, "phrases")
 
 
 def collocations(documents: DataFrame, least: int = 30, top: int = 2000, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -292,8 +305,7 @@ def collocations(documents: DataFrame, least: int = 30, top: int = 2000, text_co
     its occurrences.  ``n`` is the number of words of the language.  Null texts are empty, a
     null language is ``und``; repeated rows count each, and other columns are ignored.
     """
-    words, phrases = frequent_phrases(documents, least, text_col, lang_col)
-    sizes = words.groupBy("lang").agg(F.sum("f").alias("n"))
+    sizes, words, phrases = frequent_phrases(documents, least, text_col, lang_col)
     size = F.size("ids")
     longer = phrases.where(size > 2).select(F.explode(F.array(F.slice("ids", 1, size - 1), F.expr("slice(ids, 2, size(ids) - 1)"))).alias("ids"), "f")
     # A longer phrase than by one word has no more occurrences than the one in between.
