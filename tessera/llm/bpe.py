@@ -9,11 +9,14 @@ bytes of the vocabulary entries.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -24,8 +27,8 @@ from tessera.session import ship_package
 #: How byte-level BPE files split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Encoded words that a task remembers; when there are more, it starts afresh.
-REMEMBERED_WORDS = 250_000
+#: Encoded words that a Python worker remembers; when there are more, it forgets the oldest half.
+REMEMBERED_WORDS = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -36,6 +39,23 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+class KnownWords(dict):
+    """Encoded words by their text; one that isn't known yet is encoded when it is asked for."""
+
+    def __init__(self, merge: Callable[[bytes], list[int]]):
+        super().__init__()
+        self.merge = merge
+
+    def __missing__(self, word: str) -> bytes:
+        ids = array("I", self.merge(word.encode())).tobytes()
+        if len(word) < 64:
+            if len(self) >= REMEMBERED_WORDS:
+                for old in list(islice(self, REMEMBERED_WORDS // 2)):
+                    del self[old]
+            self[word] = ids
+        return ids
+
+
 class BytePairCodec:
     """Encodes and decodes with a byte-level BPE file in the JSON format of the tokenizers library."""
 
@@ -57,7 +77,13 @@ class BytePairCodec:
         self.added = {token: np.uint32(i).tobytes() for token, i in added.items()}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.split = regex.compile(SPLIT)
-        self.known: dict[str, bytes] = {}
+        self.known = KnownWords(self.merge)
+        # All entries one after the other, and where each begins and ends.
+        sizes = np.zeros(max(self.entries) + 1, np.int64)
+        sizes[list(self.entries)] = [len(e) for e in self.entries.values()]
+        self.letters = np.frombuffer(b"".join(self.entries[i] for i in sorted(self.entries)), np.uint8)
+        self.ends = np.cumsum(sizes)
+        self.sizes = sizes
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of one word."""
@@ -86,23 +112,7 @@ class BytePairCodec:
         return [s for s in symbols if s >= 0]
 
     def _encode_plain(self, text: str) -> bytes:
-        known = self.known
-        words = self.split.findall(text)
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            out = []
-            for word in words:
-                ids = known.get(word)
-                if ids is None:
-                    ids = np.array(self.merge(word.encode()), np.uint32).tobytes() if len(word) > 1 else b"".join(
-                        i.to_bytes(4, "little") for i in self.merge(word.encode()))
-                    if len(word) < 64:
-                        known[word] = ids
-                out.append(ids)
-            return b"".join(out)
+        return b"".join(map(self.known.__getitem__, self.split.findall(text)))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text; the file's added tokens are recognised in it."""
@@ -111,8 +121,15 @@ class BytePairCodec:
         parts = [self.added[p] if p in self.added else self._encode_plain(p) for p in self.cut.split(text) if p]
         return np.frombuffer(b"".join(parts), np.uint32)
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.entries.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The texts whose ids lie between neighbouring ``bounds``."""
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        # Each byte's place among the vocabulary's is that in the result, moved by its token's offset.
+        place = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(self.ends[ids] - ends, sizes)
+        data = self.letters[place].tobytes()
+        cuts = np.append(0, ends)[bounds].tolist()
+        return [data[a:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
 
 
 def _with_column(df: DataFrame, name: str, kind: T.DataType) -> tuple[T.StructType, list[str]]:
@@ -155,8 +172,11 @@ def decode_ids(df: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_co
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 piece = batch.slice(at, 500)
-                texts = [None if ids is None else codec.decode(ids) for ids in piece.column(ids_col).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*map(piece.column, kept), pa.array(texts, pa.string())], names=[*kept, text_col])
+                ids = piece.column(ids_col)
+                sizes = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                texts = codec.decode(ids.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *sizes]))
+                column = pc.if_else(ids.is_valid(), pa.array(texts, pa.string()), None)
+                yield pa.RecordBatch.from_arrays([*map(piece.column, kept), column], names=[*kept, text_col])
 
     return df.mapInArrow(decode, schema)
 

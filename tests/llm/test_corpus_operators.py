@@ -83,7 +83,7 @@ def test_bpe_agrees_with_the_tokenizers_library(documents, empty):
     for _ in range(500):
         text = "".join(rng.choice("aab  \n\te'sthdr1.,é　😀") for _ in range(30)) + rng.choice(["", "<|endoftext|> x"])
         ids = codec.encode(text).tolist()
-        assert ids == library.encode(text, add_special_tokens=False).ids and codec.decode(ids) == text
+        assert ids == library.encode(text, add_special_tokens=False).ids and codec.decode(np.array(ids, np.int64), np.array([0, len(ids)])) == [text]
     for r in decode_ids(encode_texts(documents, file), file).collect():
         assert r.decoded == (r.text or "")
         assert r.ids == library.encode(r.text or "", add_special_tokens=False).ids
