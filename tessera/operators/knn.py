@@ -1,22 +1,13 @@
-"""Exact k-nearest-neighbour join as a blocked join.
-
-Scoring kNN compares every query row with every candidate row, so the work is
-quadratic whatever the engine.  The join bounds the memory instead:
-
-* candidates are hashed into ``TB`` blocks and queries into ``QB`` blocks, sized
-  from the row counts so a block holds at most a few thousand rows;
-* every (query block, candidate block) pair is one group: a candidate row is
-  copied to each query block and a query row to each candidate block, and the
-  pairs are formed with an equi-join on the block numbers (a grouped shuffle),
-  never a cross join;
-* inside a group, NumPy screens the distance matrix in float32 slices, keeps
-  every candidate that the rounding bound cannot rule out, recomputes those
-  exactly in float64 and keeps, for each query, its k nearest candidates of that
-  block - ties at the k-th distance go to the lower candidate key, exactly;
-* a final window keeps the k nearest over the ``TB`` partial lists per query.
-
-Distances are computed from differences, so an exact duplicate has distance 0.
-Each group also carries a context column (a fold, for cross-validation), so all
+"""Exact k-nearest-neighbour join.
+
+Candidates that fit into one block are compared with every query, in blocks of queries.
+With more candidates, an index around pivots (``metric_index``) decides which groups of
+them a query needs to meet at all.  Both ways give the same rows.
+
+Inside a block, NumPy screens distances in float32, keeps every candidate that the rounding
+bound cannot rule out and recomputes those exactly in float64; ties at the k-th distance go
+to the lower candidate key.  Distances are computed from differences, so an exact duplicate
+has distance 0.  Each row carries a context column (a fold, for cross-validation), so all
 folds are searched in the same job.
 """
 
@@ -30,40 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.distances import METRICS, exact_distance, screen_margin
+from tessera.operators.metric_index import indexed_neighbours
 from tessera.session import ship_package
 
-METRICS = ("euclidean", "manhattan")
 QUERY_BLOCK = 4000
 CANDIDATE_BLOCK = 16000
 SLICE = 16  # query rows per distance slice: small slices stay in cache
-F32_UNIT = 2.0 ** -24  # unit roundoff of float32
-
-
-def _exact_distance(diff: np.ndarray, metric: str) -> np.ndarray:
-    """Distances from per-feature differences, summed feature by feature in float64."""
-    if metric == "euclidean":
-        out = diff[:, 0] * diff[:, 0]
-        for j in range(1, diff.shape[1]):
-            out += diff[:, j] * diff[:, j]
-        return np.sqrt(out)
-    out = np.abs(diff[:, 0])
-    for j in range(1, diff.shape[1]):
-        out += np.abs(diff[:, j])
-    return out
-
-
-def _screen_margin(q_x: np.ndarray, c_x: np.ndarray, metric: str) -> np.ndarray:
-    """Per query row, a bound on |float32 screening distance - exact distance|.
-
-    Rounding the inputs, each difference, square and running sum to float32 moves
-    the Manhattan distance by at most (d + 2) u (|q|_1 + |c|_1) and the squared
-    Euclidean distance by at most 2 (d + 6) u (|q|_2^2 + |c|_2^2), u = 2^-24 (first
-    order); the margin doubles that.
-    """
-    d = q_x.shape[1]
-    if metric == "euclidean":
-        return 4 * (d + 6) * F32_UNIT * ((q_x * q_x).sum(axis=1) + (c_x * c_x).sum(axis=1).max())
-    return 2 * (d + 2) * F32_UNIT * (np.abs(q_x).sum(axis=1) + np.abs(c_x).sum(axis=1).max())
 
 
 def _block_topk(q_ids, q_x, c_ids, c_lab, c_x, k, metric):
@@ -77,7 +41,7 @@ def _block_topk(q_ids, q_x, c_ids, c_lab, c_x, k, metric):
     order = np.argsort(c_ids, kind="stable")
     c_ids, c_lab, c_x = c_ids[order], c_lab[order], c_x[order]
     kk = min(k, len(c_ids))
-    margin = _screen_margin(q_x, c_x, metric)
+    margin = screen_margin(q_x, c_x, metric)
     ct = np.ascontiguousarray(c_x.T, dtype=np.float32)
     q32 = q_x.astype(np.float32)
     dist_buf = np.empty((SLICE, len(c_ids)), dtype=np.float32)
@@ -100,7 +64,7 @@ def _block_topk(q_ids, q_x, c_ids, c_lab, c_x, k, metric):
             dist += tmp
         kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1].astype(np.float64)
         rows, cols = np.nonzero(dist <= (kth + 2 * margin[s:s + SLICE])[:, None])
-        exact = _exact_distance(q_x[s + rows] - c_x[cols], metric)
+        exact = exact_distance(q_x[s + rows] - c_x[cols], metric)
         # Rows come out grouped; within a row order by distance, then candidate key
         # (candidate positions follow key order), and keep the first kk.
         o = np.lexsort((cols, exact, rows))
@@ -134,19 +98,25 @@ def knn_join(queries: DataFrame, candidates: DataFrame, features: list[str], k:
     for r in n_q:
         if n_c.get(r[ctx_col], 0) < k:
             raise ValueError(f"k is {k}, but there are only {n_c.get(r[ctx_col], 0)} training rows")
-    qb = max(1, max(math.ceil(r["count"] / QUERY_BLOCK) for r in n_q)) if n_q else 1
-    tb = max(1, max(math.ceil(v / CANDIDATE_BLOCK) for v in n_c.values())) if n_c else 1
     fx = [F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)]
     x_cols = [f"_x{i}" for i in range(len(features))]
-    q = queries.select(F.col(ctx_col).alias("ctx"), F.col(query_key).cast("long").alias("id"),
-                       F.lit(None).cast("int").alias("lab"), *fx,
-                       F.pmod(F.xxhash64(query_key), F.lit(qb)).cast("int").alias("qb"),
-                       F.explode(F.sequence(F.lit(0), F.lit(tb - 1))).alias("tb"), F.lit(0).alias("side"))
-    c = candidates.select(F.col(ctx_col).alias("ctx"), F.col(cand_key).cast("long").alias("id"),
-                          F.col(cand_label).cast("int").alias("lab"), *fx,
-                          F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("qb"),
-                          F.pmod(F.xxhash64(cand_key), F.lit(tb)).cast("int").alias("tb"), F.lit(1).alias("side"))
-    schema = T.StructType([T.StructField("ctx", queries.schema[ctx_col].dataType),
+    q = queries.select(F.col(ctx_col).alias("ctx"), F.col(query_key).cast("long").alias("id"), *fx)
+    c = candidates.select(F.col(ctx_col).alias("ctx"), F.col(cand_key).cast("long").alias("id"), F.col(cand_label).cast("int").alias("lab"), *fx)
+    if n_c and max(n_c.values()) > CANDIDATE_BLOCK:
+        partial = indexed_neighbours(q, c, x_cols, k, metric, n_c, sum(r["count"] for r in n_q), QUERY_BLOCK, CANDIDATE_BLOCK)
+    else:
+        partial = _all_pairs(q, c, x_cols, features, k, metric, max((math.ceil(r["count"] / QUERY_BLOCK) for r in n_q), default=1), len(n_q))
+    w = Window.partitionBy("ctx", "query_id").orderBy("distance", "train_id")
+    return (partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select(F.col("ctx").alias(ctx_col), "query_id", F.col("rank").cast("int").alias("rank"),
+                    "train_id", "distance", "train_label"))
+
+
+def _all_pairs(q: DataFrame, c: DataFrame, x_cols: list[str], features: list[str], k: int, metric: str, blocks: int, n_ctx: int) -> DataFrame:
+    """Each query's k nearest candidates; every block of queries gets a copy of all candidates of its context."""
+    q = q.select("*", F.lit(None).cast("int").alias("lab"), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("qb"), F.lit(0).alias("side"))
+    c = c.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("qb"), F.lit(1).alias("side"))
+    schema = T.StructType([T.StructField("ctx", q.schema["ctx"].dataType),
                            T.StructField("query_id", T.LongType()), T.StructField("train_id", T.LongType()),
                            T.StructField("distance", T.DoubleType()), T.StructField("train_label", T.IntegerType())])
 
@@ -167,13 +137,8 @@ def knn_join(queries: DataFrame, candidates: DataFrame, features: list[str], k:
 
     # The block groups are few but compute-heavy: an explicit partition count keeps
     # adaptive execution from packing several of them into one task.
-    n_groups = max(1, len(n_q)) * qb * tb
-    blocks = q.unionByName(c).repartition(n_groups, "ctx", "qb", "tb")
-    partial = blocks.groupBy("ctx", "qb", "tb").applyInPandas(per_group, schema)
-    w = Window.partitionBy("ctx", "query_id").orderBy("distance", "train_id")
-    return (partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(F.col("ctx").alias(ctx_col), "query_id", F.col("rank").cast("int").alias("rank"),
-                    "train_id", "distance", "train_label"))
+    met = q.unionByName(c).repartition(max(1, n_ctx) * blocks, "ctx", "qb")
+    return met.groupBy("ctx", "qb").applyInPandas(per_group, schema)
 
 
 def vote(neighbours: DataFrame, group_cols: list[str], k_col: str | None = None, k: int | None = None,
