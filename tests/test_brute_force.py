@@ -79,13 +79,19 @@ def test_tree_levels_on_spark_equal_local_growth(spark):
     df = spark.createDataFrame([(0, int(y[i]), *map(float, x[i])) for i in range(400)],
                                "t long, y int, a double, b double, c double")
     for prm in (tree.TreeParams("gini", None, 2, 5), tree.TreeParams("entropy", 4, 2, 1)):
-        spark_levels = tree.fit_trees(df, "t", "y", ["a", "b", "c"], {0: prm}, local_rows=10).nodes[0]
-        local = tree.fit_trees(df, "t", "y", ["a", "b", "c"], {0: prm}, local_rows=10 ** 6).nodes[0]
-        cols = ["path", "depth", "is_leaf", "feature", "n"]
-        assert spark_levels[cols].equals(local[cols])
-        assert np.allclose(spark_levels["threshold"].fillna(-1), local["threshold"].fillna(-1))
-        whole = tree.grow_local(x, y, 2, prm, 400, "", 0)
-        assert len(whole) == len(local)
+        model = tree.fit_trees(df, "t", "y", ["a", "b", "c"], {0: prm}, local_rows=10)
+        nodes = [(r.path, r.depth, r.is_leaf, r.feature, r.threshold, r.counts) for r in model.nodes.orderBy("node_id").collect()]
+        whole = sorted(tree.grow_local(x, y, 2, prm, 400, "", 0))
+        assert nodes == whole
+        ids = {r.path: (r.node_id, r.parent_id) for r in model.nodes.collect()}
+        assert ids == {path: (i, ids[path[:-1]][0] if path else None) for i, (path, *_) in enumerate(whole)}
+        routed = [sorted(tree.route(df, model, "t", most_broadcast=most).collect()) for most in (0, 5, 10 ** 6)]
+        assert routed[0] == routed[1] == routed[2] and len(routed[0]) == 400
+        cut = model.cut(spark.createDataFrame([(7, 0, 2), (8, 0, None)], "tree long, grown long, max_depth int")).nodes
+        limited = tree.TreeParams(prm.criterion, 2, 2, prm.min_samples_leaf)
+        assert [(r.path, r.is_leaf, r.feature) for r in cut.where("tree = 7").orderBy("node_id").collect()] == [
+            (path, leaf, feature) for path, _, leaf, feature, *_ in sorted(tree.grow_local(x, y, 2, limited, 400, "", 0))]
+        assert cut.where("tree = 8").count() == len(whole)
 
 
 def test_logistic_scores_are_the_logit_of_logistic_proba(spark, data_dir):

@@ -119,12 +119,12 @@ def test_xor_tree_accepts_zero_gain(spark):
     rows = [(0, 0.0, 0.0, 0), (0, 0.0, 1.0, 1), (0, 1.0, 0.0, 1), (0, 1.0, 1.0, 0)]
     df = spark.createDataFrame(rows, "t long, a double, b double, y int")
     model = tree.fit_trees(df, "t", "y", ["a", "b"], {0: tree.TreeParams()})
-    nodes = model.nodes[0]
+    nodes = model.nodes.orderBy("node_id").collect()
     assert len(nodes) == 7
-    root = nodes.iloc[0]
+    root = nodes[0]
     assert root["feature"] == 0 and root["threshold"] == 0.5
     routed = tree.route(df, model, "t").collect()
-    table = {r.node_id: r.prediction for r in model.table(spark, "t").collect()}
+    table = {r.node_id: r.prediction for r in model.table("t").collect()}
     assert all(table[r.leaf_id] == r.y for r in routed)
 
 
