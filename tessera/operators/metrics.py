@@ -52,6 +52,23 @@ def confusion_matrix(pred: DataFrame, group_cols: list[str], label: str = "label
             .select(*group_cols, "label", "prediction", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
 
+def listed_confusion(pred: DataFrame, group_cols: list[str], labels: list[int], label: str = "label",
+                     prediction: str = "prediction") -> DataFrame:
+    """(group..., row_index, label, pred_<label>...): a matrix over the given labels in their order.
+
+    Pairs with a true or predicted label outside the list count nowhere; every group has all
+    rows, zeros included.
+    """
+    if not labels or len(set(labels)) != len(labels):
+        raise ValueError("labels must be a list without repeats")
+    cell = lambda t, p: F.count_if((F.col(label) == t) & (F.col(prediction) == p)).alias(f"pred_{p}")
+    rows = [F.struct(*[cell(t, p) for p in labels]).alias(f"_{i}") for i, t in enumerate(labels)]
+    counted = pred.groupBy(*group_cols).agg(*rows)
+    lines = F.array(*[F.struct(F.lit(i).alias("row_index"), F.lit(t).cast("int").alias("label"), F.col(f"_{i}").alias("cells"))
+                      for i, t in enumerate(labels)])
+    return counted.select(*group_cols, F.explode(lines).alias("row")).select(*group_cols, "row.row_index", "row.label", "row.cells.*")
+
+
 def class_error_counts(pred: DataFrame, group_cols: list[str], label: str = "label",
                        prediction: str = "prediction") -> DataFrame:
     """(group..., class, tp, fp, fn, support)."""

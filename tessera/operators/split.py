@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import seeded_hash
+from tessera.operators.positions import with_positions
 
 HASH_PREFIX = 4  # 65,536 buckets per stratum
 
@@ -115,6 +116,16 @@ def kfold(df: DataFrame, key: str, label: str | None, seed: int = 42, n_splits:
     return ranked.withColumn(fold_col, fold_of(F.col("_rank"), F.col("_n"), n_splits)).drop("_rank", "_n")
 
 
+def ordered_folds(df: DataFrame, *order: Column | str, n_splits: int = 5, fold_col: str = "fold") -> DataFrame:
+    """Contiguous folds of the rows in the given order, neither shuffled nor stratified.
+
+    ``order`` should end with a key, so that equal rows always land in the same fold.
+    """
+    check_split_args(n_splits=n_splits)
+    placed = with_positions(df, *order, position_col="_rank")
+    return placed.withColumn(fold_col, fold_of(F.col("_rank"), F.lit(placed.count()), n_splits)).drop("_rank")
+
+
 def fold_membership(folded: DataFrame, key: str, n_splits: int = 5, fold_col: str = "fold") -> DataFrame:
     """(fold, key, role): each row validates in its own fold and trains in the others."""
     return folded.select(

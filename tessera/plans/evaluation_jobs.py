@@ -28,6 +28,12 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.confusion_matrix(_preds(spark, tables_dir), ["run_id"])
 
 
+def severity_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How runs on severity confuse the four disease levels, worst first; healthy records are left out."""
+    runs = _preds(spark, tables_dir).where(F.col("task") == "severity")
+    return metrics.listed_confusion(runs, ["run_id"], [4, 3, 2, 1])
+
+
 def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and share of correct predictions per run."""
     return round_doubles(metrics.accuracy(_preds(spark, tables_dir), ["run_id"]))
