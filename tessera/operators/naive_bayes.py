@@ -42,6 +42,7 @@ class NaiveBayesModel:
     priors: DataFrame       # group..., class, n, prior
     likelihoods: DataFrame  # group..., feature, value (NULL = unseen), class, count, log_prob
     vocabulary: DataFrame   # group..., feature, value
+    edges: DataFrame | None = None  # of the bins that values were put into, if any
 
 
 def _long_ints(df: DataFrame, features: list[str], keep: list[str], keep_missing: bool = False) -> DataFrame:
@@ -63,17 +64,14 @@ def fit(train: DataFrame, features: list[str], label: str, alpha, group_cols: li
     return _from_counts(class_n, counts, group_cols, alpha)
 
 
-def fit_grid(train: DataFrame, features: list[str], label: str, count_cols: list[str], configs: DataFrame,
-             group_cols: list[str]) -> NaiveBayesModel:
+def fit_grid(class_n: DataFrame, counts: DataFrame, configs: DataFrame, shared: list[str], group_cols: list[str]
+             ) -> NaiveBayesModel:
     """Fit every configuration of a grid whose models share counts.
 
-    Counting runs once per ``count_cols`` group (for example once per bin setting);
-    ``configs`` maps those groups to configurations (its other ``group_cols``
-    columns and an ``alpha`` column), and only the small count tables are expanded
-    to every configuration.
+    ``class_n`` (..., class, n) and ``counts`` (..., feature, value, class, count) hold the
+    counts of every setting; ``configs`` maps a setting (its ``shared`` columns) to
+    configurations with an ``alpha``, so only these small tables are expanded.
     """
-    class_n, counts = _counts(train, features, label, count_cols, [])
-    shared = [c for c in count_cols if c in configs.columns]
     cfg = F.broadcast(configs)
     return _from_counts(class_n.join(cfg, shared), counts.join(cfg, shared), list(group_cols), "alpha")
 

@@ -51,7 +51,8 @@ def _key(row, cols):
 
 
 def exact_quantiles(long_df: DataFrame, group_cols: list[str], targets: list[dict],
-                    value_col: str = "value", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    value_col: str = "value", n_buckets: int = DEFAULT_BUCKETS,
+                    count_col: str | None = None) -> DataFrame:
     """Linearly interpolated percentiles at position ``prob * (n - 1)``.
 
     ``long_df`` holds (group_cols..., value) rows without NULLs.  ``targets`` is a
@@ -59,10 +60,11 @@ def exact_quantiles(long_df: DataFrame, group_cols: list[str], targets: list[dic
     group column restricts the target to that group (to ask different groups for
     different probabilities).  The result has one row per group and matching
     target: the group columns, the target's labels and ``quantile``.  Groups
-    without values are absent.
+    without values are absent.  With ``count_col`` each row stands for that many.
     """
     spark = long_df.sparkSession
-    counts = (long_df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    n_rows = F.sum(count_col) if count_col else F.count(F.lit(1))
+    counts = (long_df.groupBy(*group_cols, value_col).agg(n_rows.alias("_c"))
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         fracs = [i / n_buckets for i in range(1, n_buckets)]

@@ -77,7 +77,11 @@ def uniform_edges(df: DataFrame, features: list[str], n_bins: int,
     if n_bins < 1:
         raise ValueError("n_bins must be >= 1")
     group_cols = group_cols or []
-    stats = scaler_stats(df, features, group_cols)
+    return edges_between(scaler_stats(df, features, group_cols), n_bins, group_cols)
+
+
+def edges_between(stats: DataFrame, n_bins: int, group_cols: list[str]) -> DataFrame:
+    """``uniform_edges`` from known limits (group..., feature, min, max)."""
     step = (F.col("max") - F.col("min")) / F.lit(float(n_bins))
     return stats.select(*group_cols, "feature", "min", "max", step.alias("_step"),
                         F.explode(F.sequence(F.lit(0), F.lit(n_bins))).alias("edge_index")).select(
@@ -94,6 +98,12 @@ def quantile_edges(df: DataFrame, features: list[str], n_bins, group_cols: list[
     ``bins_col`` (default ``n_bins``) is part of the output key.
     """
     group_cols = list(group_cols or [])
+    return quantile_edges_of_values(long_form(df, features, keep=group_cols), n_bins, group_cols, bins_col)
+
+
+def quantile_edges_of_values(long: DataFrame, n_bins, group_cols: list[str], bins_col: str | None = None,
+                             count_col: str | None = None) -> DataFrame:
+    """``quantile_edges`` of (group..., feature, value) rows, each standing for ``count_col`` values."""
     if isinstance(n_bins, int):
         n_bins = [n_bins]
         keys = []
@@ -104,8 +114,7 @@ def quantile_edges(df: DataFrame, features: list[str], n_bins, group_cols: list[
         raise ValueError("n_bins must be >= 1")
     targets = [{**({keys[0]: b} if keys else {}), "_i": i, "prob": i / b}
                for b in n_bins for i in range(b + 1)]
-    long = long_form(df, features, keep=group_cols)
-    q = exact_quantiles(long, group_cols + ["feature"], targets)
+    q = exact_quantiles(long, group_cols + ["feature"], targets, count_col=count_col)
     distinct = q.select(*group_cols, *keys, "feature", "quantile").distinct()
     from pyspark.sql import Window
     w = Window.partitionBy(*group_cols, *keys, "feature").orderBy("quantile")

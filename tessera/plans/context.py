@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans import features as fam
-from tessera.plans.prepare import PreparedRecords, holdout_design, prepare
+from tessera.plans.prepare import N_SPLITS, PreparedRecords, holdout_design, prepare
 from tessera.sources import FeatureSpec, read_table
 
-HOLDOUT = -1  # context id of the train/test split; folds are 0..n_splits-1
+HOLDOUT = fam.HOLDOUT  # context id of the train/test split; folds are 0..n_splits-1
 
 
 @dataclass
@@ -36,16 +36,13 @@ class Study:
         """Holdout rows prepared for ``family`` with training-row statistics."""
         return fam.prepare_family(self.design, self.spec, family, n_bins=n_bins)
 
+    def parts(self) -> DataFrame:
+        """All rows with the ``part`` they are predicted in: their fold, or ``HOLDOUT`` for test rows."""
+        return fam.as_parts(self.design)
+
     def contexts(self, with_holdout: bool = True, with_folds: bool = True) -> DataFrame:
-        parts = []
-        if with_holdout:
-            parts.append(fam.holdout_context(self.design))
-        if with_folds:
-            parts.append(fam.fold_contexts(self.design))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        held = [HOLDOUT] * with_holdout + list(range(N_SPLITS)) * with_folds
+        return fam.held_out_contexts(self.parts(), held)
 
     def family_in_contexts(self, family: str, ctx: DataFrame, n_bins: int = 5) -> DataFrame:
         """Rows of every context prepared with statistics of that context's training rows."""

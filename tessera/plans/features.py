@@ -5,10 +5,10 @@ quantile bins; 'linear' (least squares, logistic, LDA, QDA) standardises all
 features; 'tree' uses them as they are.  Categorical codes pass through unless the
 family standardises everything.
 
-Cross-validation refits the preparation inside every fold.  ``fold_contexts``
-replicates each training row once per fold (as 'train' in four, 'validate' in
-one) under a ``ctx`` column, so the statistics of all five folds are fitted in one
-grouped job and applied with a broadcast of five rows.
+Cross-validation refits the preparation inside every fold.  Models that follow from
+sums get them from ``operators.held_out``.  For those that need the rows themselves,
+``held_out_contexts`` repeats each row once per fold under a ``ctx`` column, so the
+statistics of all folds are fitted in one grouped job.
 """
 
 from __future__ import annotations
@@ -19,22 +19,23 @@ from pyspark.sql import functions as F
 from tessera.operators import scaling
 from tessera.sources import FeatureSpec
 
+HOLDOUT = -1  # the part of rows that never train; folds are 0..n_splits-1
 FAMILIES = ("knn", "naive_bayes", "linear", "tree")
 
 
-def fold_contexts(design: DataFrame, n_splits: int = 5) -> DataFrame:
-    """Training rows once per fold: ``ctx`` = fold number, ``role`` = train/validate."""
-    train = design.where(F.col("split") == "train")
-    return train.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1))).alias("ctx")
-    ).withColumn("ctx", F.col("ctx").cast("int")).withColumn(
-        "role", F.when(F.col("fold") == F.col("ctx"), "validate").otherwise("train"))
+def as_parts(design: DataFrame, outside: int = HOLDOUT) -> DataFrame:
+    """Rows with the ``part`` that they are predicted in: their fold, or ``outside`` without one."""
+    return design.withColumn("part", F.coalesce("fold", F.lit(outside)).cast("int"))
 
 
-def holdout_context(design: DataFrame) -> DataFrame:
-    """The holdout split as a single context (ctx = -1) with the same role names."""
-    return design.withColumn("ctx", F.lit(-1)).withColumn(
-        "role", F.when(F.col("split") == "train", "train").otherwise("validate"))
+def held_out_contexts(parts: DataFrame, held: list[int]) -> DataFrame:
+    """Rows once per ``held`` part (``ctx``): to 'validate' in their own, to 'train' for the others.
+
+    Only rows of a part from 0 train.
+    """
+    ctx, part = F.col("ctx"), F.col("part")
+    return (parts.select("*", F.explode(F.array(*[F.lit(h).cast("int") for h in held])).alias("ctx"))
+            .where((part == ctx) | (part >= 0)).withColumn("role", F.when(part == ctx, "validate").otherwise("train")))
 
 
 def prepare_family(rows: DataFrame, spec: FeatureSpec, family: str, group_cols: list[str] | None = None,

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import argmax_label, round_doubles, safe_sigmoid, softmax_shares
-from tessera.operators import linear, logistic, metrics
+from tessera.operators import held_out, linear, logistic, metrics
 from tessera.plans.context import HOLDOUT, Study, grid, study
-from tessera.plans.features import fold_contexts
+from tessera.plans.features import as_parts
+from tessera.plans.prepare import N_SPLITS
 from tessera.session import write_table
 
 DEFAULT_LOGISTIC = logistic.GDConfig(learning_rate=0.1, n_epochs=2000, tol=1e-8, reg=0.1)
@@ -24,6 +25,14 @@ def _rows(s: Study):
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
+def two_classes(m: linear.ClassMoments) -> list:
+    """The two classes that every group has."""
+    found = {tuple(classes) for classes in m.classes.values()}
+    if len(found) != 1 or len(min(found)) != 2:
+        raise ValueError(f"this model needs the same two classes everywhere, found {sorted(found)}")
+    return list(min(found))
+
+
 def _two_classes(s: Study, train: DataFrame) -> list:
     classes = sorted(r[0] for r in train.select(s.label).distinct().collect())
     if len(classes) != 2:
@@ -407,23 +416,20 @@ def class_variance_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                      "rank int"))
 
 
-def qda_cv(s: Study) -> DataFrame:
-    """Per-fold QDA accuracy on training rows standardised once with all training rows."""
-    # Standardised once with all training rows, then cut into folds: the rows already
-    # carry their split and fold, so the fold contexts need no join.
-    prepared = fold_contexts(s.family("linear"))
-    m = linear.class_moments(prepared.where(F.col("role") == "train"), list(s.spec.features), s.label, ["ctx"])
-    val = prepared.where(F.col("role") == "validate")
-    pred = discriminant_predictions(s, val, "qda", m, ["ctx"])
-    truth = val.select("ctx", s.key, F.col(s.label).alias("target"))
-    return metrics.accuracy(pred.join(truth, ["ctx", s.key]), ["ctx"], "target").withColumnRenamed("ctx", "fold")
+def fold_accuracies(s: Study, prepared: DataFrame, kinds: list[str]) -> dict[str, DataFrame]:
+    """(fold, n, accuracy) of LDA or QDA on rows standardised once, before they are cut into folds."""
+    parts = as_parts(prepared.where(F.col("split") == "train"))
+    m = held_out.training_moments(parts, list(s.spec.features), s.label, "part", list(range(N_SPLITS)), refit_scaling=False).moments
+    truth = parts.select(s.key, F.col(s.label).alias("target"))
+    return {kind: metrics.accuracy(discriminant_predictions(s, parts, kind, m, ["part"]).join(truth, s.key), ["part"], "target")
+            .withColumnRenamed("part", "fold") for kind in kinds}
 
 
 def cross_validate_prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold CV accuracy of QDA on features standardised once before folding."""
     from tessera.plans.knn_jobs import cv_summary
     s = study(spark, tables_dir, "cross_validate_prepared")
-    return round_doubles(cv_summary(qda_cv(s)))
+    return round_doubles(cv_summary(fold_accuracies(s, s.family("linear"), ["qda"])["qda"]))
 
 
 def discriminant_study(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -434,10 +440,7 @@ def discriminant_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = moments(s, train)
     k = len(m.classes[()])
     d = len(s.spec.features)
-    prepared = fold_contexts(rows)
-    mcv = linear.class_moments(prepared.where(F.col("role") == "train"), list(s.spec.features), s.label, ["ctx"])
-    val = prepared.where(F.col("role") == "validate")
-    truth_val = val.select("ctx", s.key, F.col(s.label).alias("target"))
+    cross_validated = fold_accuracies(s, rows, ["lda", "qda"])
     truth = test.select(s.key, F.col(s.label).alias("target"))
     out = []
     for kind, n_params in (("lda", k * d + d * d), ("qda", k * d + k * d * d)):
@@ -445,8 +448,7 @@ def discriminant_study(spark: SparkSession, tables_dir: str) -> DataFrame:
         pred = write_table(discriminant_predictions(s, test, kind, m).join(truth, s.key),
                            f"{s.run_dir}/{kind}_test_predictions")
         sc = metrics.summary_scores(pred.withColumn("_g", F.lit(0)), ["_g"], "target").collect()[0]
-        cvp = discriminant_predictions(s, val, kind, mcv, ["ctx"]).join(truth_val, ["ctx", s.key])
-        folds = [r["accuracy"] for r in metrics.accuracy(cvp, ["ctx"], "target").collect()]
+        folds = [r["accuracy"] for r in cross_validated[kind].collect()]
         out.append((kind, sc["accuracy"], sc["macro_precision"], sc["macro_recall"], sc["macro_f1"],
                     statistics.fmean(folds), statistics.pstdev(folds), n_params))
     covs, _ = linear.lda_params(m, REG_PARAM)

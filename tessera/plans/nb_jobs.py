@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import round_doubles
-from tessera.operators import metrics, naive_bayes, scaling
-from tessera.plans.context import Study, grid, study
+from tessera.operators import held_out, metrics, naive_bayes, scaling
+from tessera.plans.context import HOLDOUT, Study, grid, study
+from tessera.plans.prepare import N_SPLITS
+from tessera.session import cut_lineage
 
 
 def _train_test(s: Study, n_bins: int = 5):
@@ -85,38 +87,61 @@ def conditional_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame
     return round_doubles(conditional_table(m))
 
 
-def sweep_models(s: Study, configs: list[dict], rows: DataFrame, group: str = "config_id",
-                 extra_groups: list[str] | None = None, fit_filter=None, score_filter=None) -> DataFrame:
-    """(extra..., config_id, key, prediction) for every configuration.
-
-    Binning for every bin count is fitted in one quantile pass; rows are counted
-    once per bin count, and the counts serve every smoothing value of the grid.
+def _edges(values: DataFrame, binnings: list[tuple[int, str]]) -> DataFrame:
+    """(part, binning, feature, edge_index, edge) from counted values; a binning is its place in the list."""
+    out = []
+    for strategy in sorted({b[1] for b in binnings}):
+        sizes = {n: i for i, (n, kind) in enumerate(binnings) if kind == strategy}
+        if strategy == "quantile":
+            found = scaling.quantile_edges_of_values(values, list(sizes), ["part"], "n_bins", "n")
+            places = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])
+            out.append(found.withColumn("binning", F.element_at(places, F.col("n_bins"))).drop("n_bins"))
+        elif strategy == "uniform":
+            limits = values.groupBy("part", "feature").agg(F.min("value").alias("min"), F.max("value").alias("max"))
+            out += [scaling.edges_between(limits, n, ["part"]).withColumn("binning", F.lit(i)) for n, i in sizes.items()]
+        else:
+            raise ValueError(f"unknown bin strategy {strategy}")
+    edges = out[0]
+    for more in out[1:]:
+        edges = edges.unionByName(more)
+    return cut_lineage(edges)
+
+
+def sweep_models(s: Study, configs: list[dict], parts: DataFrame, held: list[int], binned: list[str] | None = None):
+    """(part, config_id, key, prediction) for the rows of the ``held`` parts, and the models.
+
+    Each part is predicted by models, bins included, of the rows of all other parts.  Rows
+    are counted once per value; bins, folds and smoothing only regroup those counts.
+    ``binned`` names the features to bin, by default the continuous ones.
     """
-    extra = list(extra_groups or [])
-    cont = list(s.spec.continuous)
-    fit_filter = fit_filter if fit_filter is not None else F.col("split") == "train"
-    score_filter = score_filter if score_filter is not None else F.col("split") == "test"
-    bins = sorted({c["n_bins"] for c in configs})
-    edges = scaling.quantile_edges(rows.where(fit_filter), cont, bins, extra, bins_col="n_bins")
-    # Rows are copied once per bin setting and counted once per setting; the
-    # smoothing grid only re-weighs those counts, so it expands the count tables.
-    per_bins = rows.select("*", F.explode(F.array(*[F.lit(b) for b in bins])).alias("n_bins"))
-    binned = scaling.assign_bins(per_bins, edges, cont, extra + ["n_bins"])
-    cfg = rows.sparkSession.createDataFrame(
-        [(int(c["config_id"]), int(c["n_bins"]), float(c["alpha"])) for c in configs],
-        "config_id long, n_bins int, alpha double")
-    groups = extra + [group]
-    m = naive_bayes.fit_grid(binned.where(fit_filter), list(s.spec.features), s.label, extra + ["n_bins"],
-                             cfg, groups)
-    scored = binned.where(score_filter).join(F.broadcast(cfg.select("config_id", "n_bins")), "n_bins")
-    return naive_bayes.predict(m, scored, s.key, list(s.spec.features)), m
+    feats, binned = list(s.spec.features), list(binned or s.spec.continuous)
+    binnings = sorted({(int(c["n_bins"]), c.get("bin_strategy") or "quantile") for c in configs})
+    counts = cut_lineage(held_out.training_counts(parts, feats, s.label, "part", held))
+    edges = _edges(counts.where(F.col("feature").isin(binned)), binnings)
+    every = F.explode(F.array(*[F.lit(i) for i in range(len(binnings))])).alias("binning")
+    # One row per part, binning and feature: a bounded broadcast.
+    per_feature = edges.groupBy("part", "binning", "feature").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("edge_index", "edge"))), lambda e: e["edge"]).alias("edges"))
+    place = F.when(F.col("edges").isNotNull(), scaling.bin_of(F.col("value"), F.col("edges"))).otherwise(F.col("value").cast("long").cast("int"))
+    cells = cut_lineage(counts.select("*", every).join(F.broadcast(per_feature), ["part", "binning", "feature"], "left")
+                        .groupBy("part", "binning", "feature", place.alias("value"), "class").agg(F.sum("n").alias("count")))
+    cfg = s.design.sparkSession.createDataFrame(
+        [(int(c["config_id"]), binnings.index((int(c["n_bins"]), c.get("bin_strategy") or "quantile")), float(c["alpha"])) for c in configs],
+        "config_id long, binning int, alpha double")
+    everyone = F.col("feature") == held_out.ALL_ROWS
+    model = naive_bayes.fit_grid(cells.where(everyone).select("part", "binning", "class", F.col("count").alias("n")),
+                                 cells.where(~everyone), cfg, ["binning"], ["part", "config_id"])
+    model.edges = edges
+    scored = scaling.assign_bins(parts.where(F.col("part").isin(held)).select("*", every), edges, binned, ["part", "binning"])
+    scored = scored.join(F.broadcast(cfg.drop("alpha")), "binning")
+    return naive_bayes.predict(model, scored, s.key, feats), model
 
 
 def sweep_nb(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test accuracy of every naive Bayes configuration (smoothing x bin count) of the grid."""
     s = study(spark, tables_dir, "sweep_nb")
     configs = grid(spark, tables_dir, "naive_bayes")
-    pred, _ = sweep_models(s, configs, s.design)
+    pred, _ = sweep_models(s, configs, s.parts(), [HOLDOUT])
     truth = s.design.select(s.key, F.col(s.label).alias("target"))
     acc = metrics.accuracy(pred.join(truth, s.key), ["config_id"], "target")
     cfg = spark.createDataFrame([(c["config_id"], float(c["alpha"]), c["n_bins"]) for c in configs],
@@ -126,22 +151,19 @@ def sweep_nb(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nb_cv(s: Study, alpha: float, n_bins: int) -> list[float]:
     """Per-fold accuracies with binning refitted inside every fold."""
-    ctx = s.contexts(with_holdout=False)
-    cfg = [{"config_id": 0, "n_bins": n_bins, "alpha": alpha}]
-    pred, _ = sweep_models(s, cfg, ctx, extra_groups=["ctx"], fit_filter=F.col("role") == "train",
-                           score_filter=F.col("role") == "validate")
-    truth = ctx.where(F.col("role") == "validate").select("ctx", s.key, F.col(s.label).alias("target"))
-    acc = metrics.accuracy(pred.join(truth, ["ctx", s.key]), ["ctx"], "target").collect()
-    return [r["accuracy"] for r in sorted(acc, key=lambda r: r["ctx"])]
+    parts, held = s.parts(), list(range(N_SPLITS))
+    pred, _ = sweep_models(s, [{"config_id": 0, "n_bins": n_bins, "alpha": alpha}], parts, held)
+    acc = metrics.accuracy(pred.join(parts.select(s.key, F.col(s.label).alias("target")), s.key), ["part"], "target").collect()
+    return [r["accuracy"] for r in sorted(acc, key=lambda r: r["part"])]
 
 
 def naive_bayes_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes sweep on the holdout split; the best configuration is cross-validated."""
     s = study(spark, tables_dir, "naive_bayes_study")
     configs = grid(spark, tables_dir, "naive_bayes")
-    pred, model = sweep_models(s, configs, s.design)
+    pred, model = sweep_models(s, configs, s.parts(), [HOLDOUT])
     truth = s.design.select(s.key, F.col(s.label).alias("target"))
-    preds = pred.join(truth, s.key).cache()
+    preds = pred.drop("part").join(truth, s.key).cache()
     acc = {r["config_id"]: r["accuracy"] for r in metrics.accuracy(preds, ["config_id"], "target").collect()}
     best = sorted(configs, key=lambda c: (-(acc.get(c["config_id"]) or -1.0), c["grid_index"]))[0]
     folds = nb_cv(s, float(best["alpha"]), best["n_bins"])
