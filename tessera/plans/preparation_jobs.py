@@ -57,7 +57,7 @@ def load_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def prepare_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One clean, imputed, encoded, labelled feature row per record."""
-    return round_doubles(prepare(spark, tables_dir).records)
+    return round_doubles(prepare(spark, tables_dir, own_tables=True).records)
 
 
 def binarize_target(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ folds that every model job shares.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,18 @@ class Preparation:
         levels.unpersist()
         return cls(spec, medians, modes, cleaning.CategoryDictionary(dictionary))
 
+    def save(self, folder: str) -> None:
+        """Writes the fill values and the category dictionary below ``folder``, for ``load``."""
+        spark = self.dictionary.table.sparkSession
+        fills = json.dumps({"medians": self.medians, "modes": self.modes})
+        spark.createDataFrame([(fills,)], "fills string").write.parquet(f"{folder}/fill_values")
+        self.dictionary.table.write.parquet(f"{folder}/category_dictionary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, spec: FeatureSpec) -> "Preparation":
+        fills = json.loads(spark.read.parquet(f"{folder}/fill_values").first()["fills"])
+        return cls(spec, fills["medians"], fills["modes"], cleaning.CategoryDictionary(spark.read.parquet(f"{folder}/category_dictionary")))
+
     def require_values(self) -> None:
         """Models can't be fitted on a feature that no record has a value of."""
         fills = {**self.medians, **self.modes}
@@ -117,17 +130,22 @@ def _source_signature(spark: SparkSession, tables_dir: str) -> tuple:
     return (sc.applicationId, tables_dir, tuple(sig))
 
 
-def prepare(spark: SparkSession, tables_dir: str, job: str = "prepare_records") -> PreparedRecords:
+def prepare(spark: SparkSession, tables_dir: str, job: str = "prepare_records", own_tables: bool = False) -> PreparedRecords:
     """Run the whole preparation; the prepared table and dictionary are written.
 
     Within one application, a preparation already written for unchanged source
-    tables is read back instead of recomputed (a materialised intermediate).
+    tables is read back instead of recomputed (a materialised intermediate).  With
+    ``own_tables`` its tables are then written to this run's folder as well.
     """
     run_dir = new_run_dir(spark, job)
     key = _source_signature(spark, tables_dir)
     if key in _MATERIALIZED:
         spec, prep, prepared_path = _MATERIALIZED[key]
-        return PreparedRecords(spec, prep, spark.read.parquet(prepared_path), run_dir)
+        prepared = spark.read.parquet(prepared_path)
+        if own_tables:
+            write_table(prepared, f"{run_dir}/prepared_records")
+            prep.dictionary.table.write.parquet(f"{run_dir}/category_dictionary")
+        return PreparedRecords(spec, prep, prepared, run_dir)
     spec = load_spec(spark, tables_dir)
     distinct = write_table(distinct_records(spark, tables_dir, spec), f"{run_dir}/distinct_records")
     prep = Preparation.fit(distinct, spec)

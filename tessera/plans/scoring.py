@@ -19,10 +19,13 @@ from tessera.functions import round_doubles, safe_sigmoid
 from tessera.operators import cleaning, logistic, scaling
 from tessera.plans.context import HOLDOUT
 from tessera.plans.prepare import Preparation, clean_columns, distinct_records, load_spec, prepare
+from tessera.session import write_table
 from tessera.sources import FeatureSpec, read_table
 
 SCORING_MODEL = logistic.GDConfig(learning_rate=0.1, n_epochs=2000, tol=1e-8, reg=0.1)
 
+MODEL_STATE = ("means", "stds", "coef", "intercept", "positive", "negative")
+
 
 @dataclass
 class IntakeScorer:
@@ -66,11 +69,22 @@ class IntakeScorer:
             key, "proba", F.when(F.col("proba").isNull(), F.lit(None).cast("int"))
             .when(F.col("proba") >= 0.5, F.lit(self.positive)).otherwise(F.lit(self.negative)).alias("prediction"))
 
-    def state_json(self) -> str:
-        return json.dumps({"medians": self.preparation.medians,
-                           "modes": {k: v for k, v in self.preparation.modes.items()},
-                           "means": self.means, "stds": self.stds, "coef": self.coef,
-                           "intercept": self.intercept}, default=str)
+    def save(self, folder: str) -> None:
+        """Writes all that scoring needs below ``folder``, for ``load``."""
+        self.preparation.save(f"{folder}/preparation")
+        model = {name: getattr(self, name) for name in MODEL_STATE}
+        self.preparation.dictionary.table.sparkSession.createDataFrame([(json.dumps(model),)], "model string").write.parquet(f"{folder}/model")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, spec: FeatureSpec) -> IntakeScorer:
+        """A saved scorer; it scores exactly as the one that was saved."""
+        preparation = Preparation.load(spark, f"{folder}/preparation", spec)
+        model = json.loads(spark.read.parquet(f"{folder}/model").first()["model"])
+        return cls(spec, preparation, dictionary_rows=_codes(preparation), **model)
+
+
+def _codes(preparation: Preparation) -> list[tuple]:
+    return [(r["column_name"], r["value"], r["code"]) for r in preparation.dictionary.table.collect()]
 
 
 def fit_intake_scorer(spark: SparkSession, tables_dir: str, job: str = "score_intake"):
@@ -90,10 +104,9 @@ def fit_intake_scorer(spark: SparkSession, tables_dir: str, job: str = "score_in
     std_rows = rows.select(*[((F.col(f).cast("double") - F.lit(means[f])) / F.lit(stds[f])).alias(f) for f in feats],
                            (F.col(spec.label) == hi).cast("double").alias("_y"), F.lit(HOLDOUT).alias("_ctx"))
     fit = logistic.fit_many(std_rows, "_ctx", "_y", feats, [(HOLDOUT, SCORING_MODEL)])[0]
-    dict_rows = [(r["column_name"], r["value"], r["code"]) for r in p.preparation.dictionary.table.collect()]
     scorer = IntakeScorer(spec, p.preparation, means, stds, {f: float(c) for f, c in zip(feats, fit.coef)},
-                          float(fit.intercept), hi, lo, dict_rows)
-    spark.createDataFrame([(scorer.state_json(),)], "state string").write.json(f"{p.run_dir}/scoring_state")
+                          float(fit.intercept), hi, lo, _codes(p.preparation))
+    scorer.save(f"{p.run_dir}/scorer")
     spark.createDataFrame([(f, float(c)) for f, c in zip(feats, fit.coef)] + [("intercept", float(fit.intercept))],
                           "term string, coef double").write.parquet(f"{p.run_dir}/scoring_model")
     return scorer, p.run_dir
@@ -103,11 +116,7 @@ def score_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of the positive class and prediction for every intake record."""
     scorer, run_dir = fit_intake_scorer(spark, tables_dir)
     intake = read_table(spark, tables_dir, "intake_records")
-    scored = round_doubles(scorer.transform(intake, "intake_id"))
-    scored.write.parquet(f"{run_dir}/scored_intake")
-    return spark.read.parquet(f"{run_dir}/scored_intake")
-
-
+    return round_doubles(write_table(scorer.transform(intake, "intake_id"), f"{run_dir}/scored_intake"))
 
 
 # Share used in place of an empty bin's 0 in the stability index (ln 0 is undefined).
