@@ -7,6 +7,8 @@ derives every smaller k by rank, so 16 configurations cost two joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,18 +86,23 @@ def knn_proba(spark: SparkSession, tables_dir: str, k: int = 31) -> DataFrame:
 def sweep_predictions(s: Study, configs: list[dict]) -> DataFrame:
     """(config_id, query_id, prediction) for every grid configuration on the test rows."""
     rows = s.family("knn")
+    return grid_votes(configs, lambda k, metric: neighbours(s, k, metric, rows), [])
+
+
+def grid_votes(configs: list[dict], nearest: Callable[[int, str], DataFrame], group_cols: list[str]) -> DataFrame:
+    """(group..., config_id, query_id, prediction), where ``nearest`` finds k neighbours by a distance."""
     parts = []
     for metric in sorted({c["distance"] for c in configs}):
         cfgs = [c for c in configs if c["distance"] == metric]
         kmax = max(c["k"] for c in cfgs)
-        nb = neighbours(s, kmax, metric, rows)
+        nb = nearest(kmax, metric)
         for weights in sorted({c["weights"] for c in cfgs}):
             sel = F.array(*[F.struct(F.lit(c["config_id"]).cast("long").alias("config_id"),
                                      F.lit(c["k"]).alias("_k")) for c in cfgs if c["weights"] == weights])
             # Each neighbour is tagged with every configuration whose k reaches its rank.
             tagged = nb.select("*", F.explode(F.filter(sel, lambda c: c["_k"] >= F.col("rank"))).alias("_c")) \
                 .select("*", "_c.config_id", "_c._k").drop("_c")
-            parts.append(predictions(tagged, ["config_id"], k_col="_k", weights=weights))
+            parts.append(predictions(tagged, [*group_cols, "config_id"], k_col="_k", weights=weights))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -330,7 +330,7 @@ def qda_covariances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def discriminant_scores(s: Study, rows: DataFrame, kind: str, m: linear.ClassMoments,
-                        group_cols: list[str] | None = None) -> DataFrame:
+                        group_cols: list[str] | None = None, reg_param: float = REG_PARAM) -> DataFrame:
     """(group..., key, class, score) of LDA or QDA fitted per group."""
     group_cols = group_cols or []
     feats = list(s.spec.features)
@@ -338,15 +338,15 @@ def discriminant_scores(s: Study, rows: DataFrame, kind: str, m: linear.ClassMom
     for g, cl in m.classes.items():
         if cl != classes:
             raise ValueError("every group needs every class")
-    _, params = (linear.lda_params if kind == "lda" else linear.qda_params)(m, REG_PARAM)
+    _, params = (linear.lda_params if kind == "lda" else linear.qda_params)(m, reg_param)
     with_p = linear.attach_params(rows, params, group_cols)
     exprs = (linear.lda_scores if kind == "lda" else linear.qda_scores)(feats, classes)
     return linear.score_table(with_p, [*group_cols, s.key], exprs)
 
 
-def discriminant_predictions(s, rows, kind, m, group_cols=None):
+def discriminant_predictions(s, rows, kind, m, group_cols=None, reg_param=REG_PARAM):
     group_cols = group_cols or []
-    sc = discriminant_scores(s, rows, kind, m, group_cols)
+    sc = discriminant_scores(s, rows, kind, m, group_cols, reg_param)
     return argmax_label(sc, [*group_cols, s.key], "class", "score").withColumnRenamed("class", "prediction")
 
 
