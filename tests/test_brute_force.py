@@ -122,3 +122,20 @@ def test_knn_screening_separates_distances_float32_cannot(metric):
     got = knn._block_topk(np.array([1]), np.zeros((1, 3)), ids, np.zeros(n, dtype=int), cand, 9, metric)
     order = sorted(range(n), key=lambda j: (offsets[j], ids[j]))[:9]
     assert list(got[1]) == [ids[j] for j in order]
+
+
+def test_long_descents_take_few_passes_over_the_rows(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 3)) @ np.array([[1.0, 0.4, 0.0], [0.0, 1.0, 0.3], [0.0, 0.0, 1.0]])
+    y = (x @ np.array([1.0, -1.0, 0.5]) + rng.logistic(size=300) > 0).astype(float)
+    df = spark.createDataFrame([(0, float(y[i]), *map(float, x[i])) for i in range(300)], "ctx int, y double, a double, b double, c double")
+    cfgs = [logistic.GDConfig(0.1, 1500, 0.0, 0.1), logistic.GDConfig(1.0, 1500, 1e-10, 0.0), logistic.GDConfig(0.1, 1500, 1e-8, 10.0)]
+    spark.sparkContext.setJobGroup("long descents", "")
+    got = logistic.fit_many(df, "ctx", "y", ["a", "b", "c"], [(0, cfg) for cfg in cfgs])
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("long descents")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 100
+    for cfg, r in zip(cfgs, got):
+        w, b, losses = _numpy_gd(x, y, cfg.learning_rate, cfg.reg, cfg.n_epochs, cfg.tol)
+        assert r.epochs == len(losses) and np.allclose(r.losses, losses, atol=1e-11)
+        assert np.allclose(r.coef, w, atol=1e-10) and r.intercept == pytest.approx(b, abs=1e-10)
