@@ -61,3 +61,24 @@ def test_blocks_stay_bounded():
     block, parts = pack_groups(rng.normal(size=(81, 2)), count, 100)
     assert parts[-1] == 10 and (parts[:-1] == 1).all()
     assert np.bincount(block[:-1], weights=count[:-1]).max() <= 100 and not np.isin(block[:-1], block[-1] + np.arange(10)).any()
+
+
+def test_categories_keep_most_boxes_out_of_reach():
+    rng = np.random.default_rng(5)
+    x = np.column_stack([rng.normal(size=(20000, 2)), rng.integers(0, 3, size=(20000, 4))]).astype(float)
+    cells = metric_index.Cells(x[::20])
+    cell = cells.of(x)
+    low, high = (np.array([f(x[cell == c], axis=0) for c in range(cells.number)]) for f in (np.min, np.max))
+    for metric in ("euclidean", "manhattan"):
+        distance, to_boxes = distance_matrix(x[:50], x, metric), metric_index.Boxes(low, high).distances(x[:50], metric)
+        radius = metric_index.reach(x[:50], x, 5, metric)
+        query, near = np.nonzero(distance <= radius[:, None])
+        assert (np.bincount(query) >= 5).all() and (to_boxes[query, cell[near]] <= radius[query] + 1e-9).all()
+        assert (to_boxes <= radius[:, None]).mean() < 0.1
+
+
+def test_equal_candidates_do_not_pile_up(monkeypatch):
+    monkeypatch.setattr(metric_index, "MOST_WAITING", 1000)
+    x, ids = np.ones((5000, 2)), np.random.default_rng(6).permutation(5000)
+    row, col, distance = metric_index.nearest_in_groups(np.ones((30, 2)), np.zeros(30), np.ones((30, 1), bool), ids, x, np.zeros(5000, int), 4, "manhattan")
+    assert row.tolist() == [i for i in range(30) for _ in range(4)] and ids[col].tolist() == [0, 1, 2, 3] * 30 and not distance.any()
