@@ -82,3 +82,14 @@ def test_equal_candidates_do_not_pile_up(monkeypatch):
     x, ids = np.ones((5000, 2)), np.random.default_rng(6).permutation(5000)
     row, col, distance = metric_index.nearest_in_groups(np.ones((30, 2)), np.zeros(30), np.ones((30, 1), bool), ids, x, np.zeros(5000, int), 4, "manhattan")
     assert row.tolist() == [i for i in range(30) for _ in range(4)] and ids[col].tolist() == [0, 1, 2, 3] * 30 and not distance.any()
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+def test_few_candidates_of_a_large_group_are_compared(monkeypatch, metric):
+    x, q = (np.random.default_rng(seed).normal(size=(n, 3)) for seed, n in ((7, 20000), (8, 50)))
+    distance, ids = distance_matrix(q, x, metric), np.arange(len(x))
+    radius, compared = np.sort(distance, axis=1)[:, 4] * 1.1, []
+    monkeypatch.setattr(metric_index, "distance_matrix", lambda a, b, *rest, **named: compared.append(len(a) * len(b)) or distance_matrix(a, b, *rest, **named))
+    row, col, _ = metric_index.nearest_in_groups(q, radius, np.ones((50, 1), bool), ids, x, np.zeros(len(x), int), 5, metric)
+    assert row.tolist() == [i for i in range(50) for _ in range(5)] and col.tolist() == np.argsort(distance, axis=1)[:, :5].ravel().tolist()
+    assert sum(compared) < 0.1 * distance.size
