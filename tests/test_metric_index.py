@@ -93,3 +93,23 @@ def test_few_candidates_of_a_large_group_are_compared(monkeypatch, metric):
     row, col, _ = metric_index.nearest_in_groups(q, radius, np.ones((50, 1), bool), ids, x, np.zeros(len(x), int), 5, metric)
     assert row.tolist() == [i for i in range(50) for _ in range(5)] and col.tolist() == np.argsort(distance, axis=1)[:, :5].ravel().tolist()
     assert sum(compared) < 0.1 * distance.size
+
+
+def test_cuts_go_through_gaps_between_categories():
+    rng = np.random.default_rng(9)
+    x = np.column_stack([rng.normal(size=(8000, 3)), rng.integers(0, 2, size=(8000, 4))])
+    cell = metric_index.Cells(x, 600).of(x)
+    for code in range(3, 7):
+        assert all(len(np.unique(x[cell == c, code])) == 1 for c in np.unique(cell))
+
+
+def test_no_box_in_reach_is_ruled_out_with_its_neighbours():
+    x, q = made_up_points(10, 2000), made_up_points(11, 60)
+    cells = metric_index.Cells(x)
+    cell, none = cells.of(x), np.zeros(cells.number)
+    boxes = metric_index.Boxes(*(np.array([f(x[cell == c], axis=0) for c in range(cells.number)]) for f in (np.min, np.max)))
+    groups = Groups(none, none, none, np.bincount(cell), none, none)
+    for metric in ("euclidean", "manhattan"):
+        radius = np.append(np.inf, metric_index.reach(q, x, 5, metric)[1:])
+        expected = groups.possible(slice(None), boxes.distances(q, metric), np.zeros(len(q)), radius)
+        assert (metric_index.in_reach(groups, np.arange(cells.number), boxes, q, radius, metric) == expected).all()
