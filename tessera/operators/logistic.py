@@ -76,21 +76,25 @@ def sums_at(x: np.ndarray, y: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Per point (weights, then the intercept): row count, and sums over the rows of the loss,
     its gradient and the upper triangle of its second derivatives."""
     d = points.shape[1]
-    upper = np.triu_indices(d)
-    out = np.zeros((len(points), 2 + d + len(upper[0])))
+    starts = np.append(0, np.cumsum(np.arange(d, 0, -1)))  # of each row of the triangle
+    out = np.zeros((len(points), 2 + d + starts[-1]))
     for at in range(0, len(y), SLICE):
-        u = np.column_stack([x[at:at + SLICE], np.ones(len(y[at:at + SLICE]))])
-        of_one = y[at:at + SLICE, None] == 1
-        z = u @ points.T
+        # One feature to a row: products of features and sums then run along memory.
+        of_one = y[at:at + SLICE] == 1
+        u, pairs = np.ones((d, len(of_one))), np.empty((starts[-1], len(of_one)))
+        u[:-1] = x[at:at + SLICE].T
+        for i in range(d):
+            np.multiply(u[i], u[i:], out=pairs[starts[i]:starts[i + 1]])
+        z = points @ u
         e = np.exp(-np.abs(z))
-        small = e / (1 + e)
-        p = np.where(z >= 0, 1 - small, small)
+        large = 1 / (1 + e)
+        small, positive = e * large, z >= 0
         # The probability of the true class, without losing the digits of a small one.
-        likely = np.where((z >= 0) == of_one, 1 / (1 + e), small)
-        out[:, 0] += len(u)
-        out[:, 1] -= np.log(likely + EPS).sum(axis=0)
-        out[:, 2:2 + d] += (p - of_one).T @ u
-        out[:, 2 + d:] += (small / (1 + e)).T @ (u[:, upper[0]] * u[:, upper[1]])
+        likely = np.where(positive == of_one, large, small)
+        out[:, 0] += len(of_one)
+        out[:, 1] -= np.log(likely + EPS).sum(axis=1)
+        out[:, 2:2 + d] += (np.where(positive, large, small) - of_one) @ u.T
+        out[:, 2 + d:] += (small * large) @ pairs.T
     return out
 
 
