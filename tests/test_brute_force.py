@@ -1,10 +1,13 @@
 """Operators against direct NumPy computations on small random inputs (made up for the test)."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from tessera.operators import knn, logistic, tree
 from tessera.operators.quantiles import exact_quantiles, long_form
+from tessera.session import output_root
 
 
 def test_exact_quantiles_match_numpy(spark):
@@ -94,6 +97,17 @@ def test_tree_levels_on_spark_equal_local_growth(spark):
         assert cut.where("tree = 8").count() == len(whole)
 
 
+def test_rows_are_written_once_on_their_way_down_a_deep_tree(spark):
+    df = spark.createDataFrame([(0, i % 2, float(i)) for i in range(64)], "t long, y int, a double")
+    model = tree.fit_trees(df, "t", "y", ["a"], {0: tree.TreeParams()})
+    assert model.nodes.agg({"depth": "max"}).first()[0] > 4
+    folder = Path(output_root(spark).removeprefix("file:")) / "tree_routes"
+    before = set(folder.glob("*/*"))
+    leaves = {r.node_id: r.prediction for r in model.table().collect() if r.is_leaf}
+    assert all(leaves[r.leaf_id] == r.y for r in tree.route(df, model, "t", most_broadcast=3).collect())
+    assert len(set(folder.glob("*/*")) - before) == 1
+
+
 def test_logistic_scores_are_the_logit_of_logistic_proba(spark, data_dir):
     import os
 
